@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cleaning, quality, reports
+from ledgerlens.operators import analytics, cleaning, quality, reports
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
 from ledgerlens.sources import io
@@ -136,3 +136,91 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id, _ = pipeline.run_daily(spark, table_path(data_dir, "raw_txn"), out)
     audit = pipeline.read_audit(spark, f"{out}/audit")
     return audit.where(audit.run_id == run_id).orderBy("stage_no")
+
+
+# Summaries of the clean transactions
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales per UTC day: count, total and largest amount."""
+    return analytics.daily_sales(clean_table(spark, data_dir))
+
+
+def hourly_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and amount per UTC hour and transaction type."""
+    return analytics.hourly_volume_by_type(clean_table(spark, data_dir))
+
+
+def region_risk_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk score per region and UTC day."""
+    return analytics.region_risk_by_day(clean_table(spark, data_dir))
+
+
+def region_risk_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk score per region name with case and white space folded."""
+    return analytics.region_risk_normalized(clean_table(spark, data_dir))
+
+
+def anomaly_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean rows labelled high or medium anomaly per region."""
+    return analytics.anomaly_rate_by_region(clean_table(spark, data_dir))
+
+
+def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk, amount and session summary per age group, purchase pattern and IP prefix."""
+    return analytics.risk_by_segment(clean_table(spark, data_dir))
+
+
+def amount_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of clean amounts per transaction type, with the exact lower median."""
+    return analytics.amount_stats_by_type(clean_table(spark, data_dir))
+
+
+def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten senders moving the most money."""
+    return analytics.top_senders(clean_table(spark, data_dir))
+
+
+def top_receivers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three receivers with the largest sale totals in each region."""
+    return analytics.top_receivers_per_region(clean_table(spark, data_dir))
+
+
+def latest_top_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the three largest sales at that region's latest instant."""
+    return analytics.latest_top_sales_by_region(clean_table(spark, data_dir))
+
+
+def sender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity summary per sending address."""
+    return analytics.sender_profile(clean_table(spark, data_dir))
+
+
+def net_flow_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money sent, received and net per address."""
+    return analytics.net_flow_by_address(clean_table(spark, data_dir))
+
+
+def repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender and receiver pairs with at least five clean rows."""
+    return analytics.repeated_pairs(clean_table(spark, data_dir))
+
+
+def rapid_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments repeated between the same addresses for the same amount within a minute."""
+    return analytics.rapid_repeats(clean_table(spark, data_dir))
+
+
+def sender_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders with at least 20 clean rows inside some one-hour span."""
+    return analytics.sender_bursts(clean_table(spark, data_dir))
+
+
+def type_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows per region and known transaction type."""
+    return analytics.type_mix_by_region(clean_table(spark, data_dir))
+
+
+def risk_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean row's percent rank of risk score within its region."""
+    return analytics.risk_percentile_rank(clean_table(spark, data_dir))

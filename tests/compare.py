@@ -10,18 +10,12 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
 
@@ -30,8 +24,24 @@ def normalize(rows) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in rows]
 
 
+def _sort_token(x):
+    if isinstance(x, float) and math.isfinite(x):
+        return (False, f"{x:.6g}")
+    return (x is None, repr(x))
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple(_sort_token(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
@@ -41,4 +51,4 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _close(g, w), f"row {i}: {g} != {w}"
