@@ -109,7 +109,7 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 
-def _scorecard_sql(source: str, formula: str, keys: str = "") -> str:
+def _scorecard_sql(source: str, formula: str, keys: dict[str, str] | None = None) -> str:
     from ledgerlens.functions.parsing import IS_NUMBER_SQL, NUMBER_SQL
 
     cols = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
@@ -121,15 +121,13 @@ def _scorecard_sql(source: str, formula: str, keys: str = "") -> str:
         )
     else:
         invalid = f"{negative} + CAST(try_cast(amount AS DOUBLE) IS NOT NULL AS INTEGER)"
-    key_select = f"{keys}, " if keys else ""
-    group = f"GROUP BY {keys}" if keys else ""
-    key_names = ", ".join(k.split(" AS ")[-1] for k in keys.split(", ")) if keys else ""
-    inner_group = f"{key_names}, {cols}" if keys else cols
-    key_out = f"{key_names}, " if keys else ""
-    outer_group = f"GROUP BY {key_names}" if keys else ""
+    keys = keys or {}
+    key_select = "".join(f"{expr} AS {name}, " for name, expr in keys.items())
+    key_out = "".join(f"{name}, " for name in keys)
+    outer_group = f"GROUP BY {', '.join(keys)}" if keys else ""
     return (
         f"WITH k AS (SELECT {key_select}{cols} FROM {source}), "
-        f"d AS (SELECT {key_out}{cols}, count(*) AS n FROM k GROUP BY {inner_group}), "
+        f"d AS (SELECT {key_out}{cols}, count(*) AS n FROM k GROUP BY ALL), "
         f"s AS (SELECT {key_out}CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records, "
         f"CAST(coalesce(sum(n * ({nulls})), 0) AS BIGINT) AS null_counts, "
         f"CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS duplicate_count, "
@@ -159,3 +157,91 @@ REPEATED_ROWS_SQL = (
     "SELECT " + ", ".join(f'"{c}"' for c in RAW_COLUMNS) + ", count(*) AS copies FROM raw_txn "
     "GROUP BY ALL HAVING count(*) >= 2"
 )
+
+
+def amount_token_audit(raw: DataFrame, amount: str = "amount") -> DataFrame:
+    """Distinct amount texts that are not numbers, with their count and character shape."""
+    from ledgerlens.functions.parsing import token_shape
+
+    bad = raw.where(F.col(amount).isNotNull() & ~is_number(amount))
+    return bad.groupBy(F.col(amount).alias("amount")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "shape", token_shape("amount")
+    )
+
+
+def timestamp_format_audit(raw: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Rows per way of writing the timestamp, with the earliest and latest parsed instants."""
+    from ledgerlens.functions.parsing import parse_timestamp, timestamp_format
+
+    labelled = raw.select(timestamp_format(ts).alias("format"), parse_timestamp(ts).alias("_at"))
+    return labelled.groupBy("format").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_at").alias("min_ts"), F.max("_at").alias("max_ts")
+    )
+
+
+def quality_by_day(raw: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """The scorecard per UTC event day; rows whose timestamp does not parse form one NULL day."""
+    from ledgerlens.functions.parsing import parse_timestamp, utc_date
+
+    return scorecard(raw, {"day": utc_date(parse_timestamp(ts))})
+
+
+def address_case_conflicts(raw: DataFrame) -> DataFrame:
+    """Addresses written in more than one form once trimmed and lower-cased, over both sides."""
+    both = raw.select(
+        F.explode(F.array(F.col("sending_address"), F.col("receiving_address"))).alias("spelling")
+    ).where(F.col("spelling").isNotNull())
+    canonical = F.lower(F.regexp_replace(F.col("spelling"), r"(?U)^\s+|\s+$", ""))
+    per_spelling = both.groupBy(canonical.alias("canonical"), "spelling").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_spelling.groupBy("canonical")
+        .agg(F.array_sort(F.collect_list("spelling")).alias("spellings"), F.sum("_n").alias("n"))
+        .where(F.size("spellings") >= 2)
+    )
+
+
+def _raw_audit_sql() -> dict[str, str]:
+    from ledgerlens.functions.parsing import IS_NUMBER_SQL, TIMESTAMP_SQL
+
+    at = TIMESTAMP_SQL.format('"timestamp"')
+    datetime_shape = "regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')"
+    iso_shape = "regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')"
+    white = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+    return {
+        "tokens": (
+            "SELECT amount, count(*) AS n, regexp_replace(regexp_replace(amount, '[0-9]', '9', 'g'), "
+            "'[A-Za-z]', 'a', 'g') AS shape FROM raw_txn WHERE amount IS NOT NULL AND NOT coalesce("
+            + IS_NUMBER_SQL.format("amount")
+            + ", false) GROUP BY amount"
+        ),
+        "formats": (
+            f"SELECT format, count(*) AS n, min(parsed_at) AS min_ts, max(parsed_at) AS max_ts FROM (SELECT "
+            f"CASE WHEN \"timestamp\" IS NULL THEN 'null' WHEN {datetime_shape} AND {at} IS NOT NULL THEN 'datetime' "
+            f"WHEN {iso_shape} AND {at} IS NOT NULL THEN 'iso' "
+            f"WHEN regexp_full_match(\"timestamp\", '[0-9]+') THEN 'epoch' ELSE 'other' END AS format, "
+            f"{at} AS parsed_at FROM raw_txn) GROUP BY format"
+        ),
+        "by_day": _scorecard_sql("raw_txn", "corrected", {"day": f"CAST({at} AS DATE)"}),
+        "spellings": (
+            "WITH s AS (SELECT sending_address AS spelling FROM raw_txn WHERE sending_address IS NOT NULL "
+            "UNION ALL SELECT receiving_address FROM raw_txn WHERE receiving_address IS NOT NULL), "
+            f"c AS (SELECT lower(regexp_replace(spelling, '^{white}|{white}$', '', 'g')) AS canonical, spelling, "
+            "count(*) AS n FROM s GROUP BY ALL) SELECT canonical, list_sort(list(spelling)) AS spellings, "
+            "CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY canonical HAVING count(*) >= 2"
+        ),
+    }
+
+
+_AUDIT = _raw_audit_sql()
+
+# DuckDB reference: amount texts that are not numbers.
+NON_NUMERIC_AMOUNT_TOKENS_SQL = _AUDIT["tokens"]
+
+# DuckDB reference: rows and parsed span per timestamp format.
+TIMESTAMP_FORMAT_COUNTS_SQL = _AUDIT["formats"]
+
+# DuckDB reference: the scorecard per UTC event day.
+SCORECARD_PER_DAY_SQL = _AUDIT["by_day"]
+
+# DuckDB reference: addresses with several spellings.
+ADDRESS_SPELLINGS_SQL = _AUDIT["spellings"]

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, cleaning, quality, reports
+from ledgerlens.operators import analytics, cleaning, quality, reports, runlog
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
 from ledgerlens.sources import io
@@ -87,6 +87,29 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports
 
 
+def amount_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-numeric amount texts with counts and shapes."""
+    return quality.amount_token_audit(raw_table(spark, data_dir))
+
+
+def timestamp_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per timestamp format with the span each covers."""
+    return quality.timestamp_format_audit(raw_table(spark, data_dir))
+
+
+def quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard per raw UTC event day."""
+    return quality.quality_by_day(raw_table(spark, data_dir))
+
+
+def address_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses written in more than one form in the landed data."""
+    return quality.address_case_conflicts(raw_table(spark, data_dir))
+
+
+# Reports
+
+
 def region_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk score per region over the clean transactions, highest first."""
     return reports.region_risk(clean_table(spark, data_dir))
@@ -224,3 +247,40 @@ def type_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean row's percent rank of risk score within its region."""
     return analytics.risk_percentile_rank(clean_table(spark, data_dir))
+
+
+# Earlier runs, from the stage-attempt log
+
+
+def run_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "run_log")).select(*runlog.LOG_COLUMNS)
+
+
+def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, which stages must run again after a stop."""
+    return runlog.resume_plan(run_log_table(spark, data_dir))
+
+
+def stage_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest logged outcome of every stage of every run."""
+    return runlog.stage_status_latest(run_log_table(spark, data_dir))
+
+
+def stage_failure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed attempts and failure share per UTC day and task."""
+    return runlog.stage_failure_daily(run_log_table(spark, data_dir))
+
+
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, duration and final state of each run."""
+    return runlog.run_durations(run_log_table(spark, data_dir))
+
+
+def error_messages_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent failure first lines per task."""
+    return runlog.error_messages_top(run_log_table(spark, data_dir))
+
+
+def rows_written_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows written by successful cleaning, with a 7-day moving mean."""
+    return runlog.rows_written_trend(run_log_table(spark, data_dir))
