@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import analytics, cleaning, quality, reports, runlog
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
-from ledgerlens.sources import io
+from ledgerlens.sources import io, landed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -284,3 +284,31 @@ def error_messages_top(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_written_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows written by successful cleaning, with a 7-day moving mean."""
     return runlog.rows_written_trend(run_log_table(spark, data_dir))
+
+
+# Landed CSV files held as lines
+
+
+def csv_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "csv_lines")).select("file_name", "line_no", "line")
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines parsed by their headers into the 13 raw text columns."""
+    return landed.ingest(csv_lines_table(spark, data_dir))
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines that cannot become a transaction, with the reason."""
+    return landed.quarantine(csv_lines_table(spark, data_dir))
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose header differs from the declared layout."""
+    return landed.header_drift(csv_lines_table(spark, data_dir))
+
+
+def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard per landed file over the rows it yields."""
+    rows = landed.ingest(csv_lines_table(spark, data_dir))
+    return quality.scorecard(rows, {"file_name": rows.file_name})
