@@ -9,20 +9,30 @@ under the shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from ledgerlens.operators import analytics, cleaning, quality, reports, runlog
+from ledgerlens.operators import analytics, cleaning, feed, quality, reports, runlog
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
-from ledgerlens.sources import io, landed
+from ledgerlens.schema import FEED_COLUMNS, TRANSACTION_SCHEMA
+from ledgerlens.sources import io, landed, tables
+from ledgerlens.streaming import feed as feed_stream
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A job's own folder for tables it maintains, one per input folder."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_dir(spark, job, digest)
+
+
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed transactions, 13 text columns."""
     return io.read_raw_parquet(spark, table_path(data_dir, "raw_txn"))
@@ -312,3 +322,116 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard per landed file over the rows it yields."""
     rows = landed.ingest(csv_lines_table(spark, data_dir))
     return quality.scorecard(rows, {"file_name": rows.file_name})
+
+
+# Maintained tables
+
+
+def clean_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean transactions partitioned by UTC event date and read the table back."""
+    from ledgerlens.functions.parsing import utc_date
+
+    path = os.path.join(state_dir(spark, "clean_by_day", data_dir), "table")
+    batch = clean_table(spark, data_dir).withColumn("event_date", utc_date("timestamp"))
+    tables.write_partitions(batch, path, ["event_date"])
+    schema = T.StructType([*TRANSACTION_SCHEMA.fields, T.StructField("event_date", T.DateType(), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
+def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed CSV files to the clean table built from raw_txn, skipping files merged before."""
+    table = tables.CommittedTable(spark, state_dir(spark, "incremental_clean_merge", data_dir), TRANSACTION_SCHEMA)
+    if table.read() is None:
+        table.commit(clean_table(spark, data_dir), ["raw_txn"])
+    lines = csv_lines_table(spark, data_dir)
+    merged = table.merged_sources()
+    files = [r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in merged]
+    if files:
+        fresh = lines.where(lines.file_name.isin(files))
+        batch = cleaning.clean(landed.ingest(fresh))
+        table.commit(batch.subtract(table.read()), files)
+    return table.read()
+
+
+def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "txn_feed")).select(*FEED_COLUMNS)
+
+
+def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole feed into a table holding the current version of each transaction."""
+    path = os.path.join(state_dir(spark, "feed_upsert", data_dir), "current")
+    tables.upsert_by_key(spark, path, feed_table(spark, data_dir), "txn_id", feed.current_versions)
+    return tables.read_keyed(spark, path, list(FEED_COLUMNS))
+
+
+# Streaming over the feed
+
+
+def _feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.read_feed_stream(spark, data_dir, file_glob="txn_feed.parquet")
+
+
+def _maintained(spark: SparkSession, data_dir: str) -> feed_stream.FeedTables:
+    maintained = feed_stream.FeedTables(state_dir(spark, "feed_stream", data_dir))
+    feed_stream.maintain_feed_tables(_feed_source(spark, data_dir), maintained)
+    return maintained
+
+
+def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed cleaned continuously: one row per transaction version from its first arrival."""
+    return feed_stream.read_clean(spark, _maintained(spark, data_dir))
+
+
+def stream_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each transaction, kept up to date from the feed stream."""
+    return feed_stream.read_current(spark, _maintained(spark, data_dir))
+
+
+def stream_region_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean risk per region over usable current versions."""
+    return feed.region_risk_current(feed_stream.read_current(spark, _maintained(spark, data_dir)))
+
+
+def stream_latest_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three largest sales at the latest event time among usable current versions."""
+    return feed.latest_top_sales_current(feed_stream.read_current(spark, _maintained(spark, data_dir)))
+
+
+def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sale totals per region by event time, with messages over two hours late dropped."""
+    return feed.hourly_sales(feed_stream.read_first_arrivals(spark, _maintained(spark, data_dir)))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily profile of arrival delays of first arrivals."""
+    return feed.late_arrivals(feed_stream.read_first_arrivals(spark, _maintained(spark, data_dir)))
+
+
+def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running data-quality counters over the feed."""
+    maintained = _maintained(spark, data_dir)
+    firsts = feed_stream.read_first_arrivals(spark, maintained)
+    return feed.quality_counters(firsts, feed_stream.messages_seen(spark, maintained))
+
+
+def _maintained_sql() -> dict[str, str]:
+    from ledgerlens.operators.cleaning import CLEAN_ROWS_SQL, _clean_rows_sql
+    from ledgerlens.sources.landed import PARSED_LANDED_ROWS_SQL
+
+    landed_clean = _clean_rows_sql(f"({PARSED_LANDED_ROWS_SQL}) AS landed")
+    return {
+        "by_day": f'SELECT *, CAST("timestamp" AS DATE) AS event_date FROM ({CLEAN_ROWS_SQL})',
+        "merge": (
+            f"WITH base AS ({CLEAN_ROWS_SQL}) SELECT * FROM base UNION ALL "
+            f"(SELECT * FROM ({landed_clean}) EXCEPT SELECT * FROM base)"
+        ),
+    }
+
+
+_MAINTAINED_SQL = _maintained_sql()
+
+# DuckDB reference: the clean table with its UTC event date.
+CLEAN_ROWS_WITH_EVENT_DATE_SQL = _MAINTAINED_SQL["by_day"]
+
+# DuckDB reference: the clean table plus new landed rows not already in it.
+CLEAN_ROWS_MERGED_WITH_LANDED_SQL = _MAINTAINED_SQL["merge"]

@@ -81,7 +81,7 @@ def bind_columns(classified: DataFrame) -> DataFrame:
     for name in RAW_COLUMNS:
         pos = F.array_position(F.col("_names"), F.lit(name))
         missing = F.raise_error(F.concat(F.lit(f"header lacks column {name}: "), F.col("file_name")))
-        cols.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))).otherwise(missing).alias(name))
+        cols.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int"))).otherwise(missing).alias(name))
     return accepted.select("file_name", "line_no", *cols)
 
 
