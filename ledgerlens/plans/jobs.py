@@ -333,7 +333,8 @@ def clean_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = os.path.join(state_dir(spark, "clean_by_day", data_dir), "table")
     batch = clean_table(spark, data_dir).withColumn("event_date", utc_date("timestamp"))
-    tables.write_partitions(batch, path, ["event_date"])
+    # Range partitioning keeps each task to a few dates (few files) and splits a busy date over several tasks.
+    tables.write_partitions(batch.repartitionByRange("event_date", "timestamp"), path, ["event_date"])
     schema = T.StructType([*TRANSACTION_SCHEMA.fields, T.StructField("event_date", T.DateType(), True)])
     return spark.read.schema(schema).parquet(path)
 
