@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlens.operators import analytics, cleaning, feed, quality, reports, runlog
+from ledgerlens.operators import analytics, cleaning, feed, graph, models, quality, reports, runlog, sketches
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
 from ledgerlens.schema import FEED_COLUMNS, TRANSACTION_SCHEMA
@@ -436,3 +436,80 @@ CLEAN_ROWS_WITH_EVENT_DATE_SQL = _MAINTAINED_SQL["by_day"]
 
 # DuckDB reference: the clean table plus new landed rows not already in it.
 CLEAN_ROWS_MERGED_WITH_LANDED_SQL = _MAINTAINED_SQL["merge"]
+
+
+# Bounded-memory summaries
+
+
+def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct senders per UTC day and region (Theta sketch, exact below 16,384)."""
+    return sketches.approx_distinct_senders(clean_table(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 amount quantiles per transaction type."""
+    return sketches.approx_amount_quantiles(clean_table(spark, data_dir))
+
+
+def heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers taking at least 1% of clean transactions."""
+    return sketches.heavy_receivers(clean_table(spark, data_dir))
+
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of clean transactions, the same share in every region."""
+    return sketches.stratified_sample(raw_table(spark, data_dir), fraction=0.01, seed=42)
+
+
+# The money-flow graph
+
+
+def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped into connected clusters by clean transactions."""
+    return graph.connected_components(clean_table(spark, data_dir))
+
+
+def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of addresses in the amount-weighted money-flow graph."""
+    return graph.address_rank(clean_table(spark, data_dir))
+
+
+# Models
+
+
+def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out clean transactions scored for a high or medium anomaly label."""
+    scored, _ = models.anomaly_classifier(clean_table(spark, data_dir), state_dir(spark, "anomaly_classifier", data_dir))
+    return scored
+
+
+def risk_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions with a learned risk score filling missing or unparseable ones."""
+    filled, _ = models.risk_score_model(clean_table(spark, data_dir), state_dir(spark, "risk_score_model", data_dir))
+    return filled
+
+
+def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders clustered by behaviour profile."""
+    return models.sender_clusters(clean_table(spark, data_dir))
+
+
+def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions with an unsupervised outlier score."""
+    return models.outlier_scores(clean_table(spark, data_dir))
+
+
+# Relational log of the scorecard
+
+
+def quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the scorecard to the relational quality log named in the session settings and read it back.
+
+    Settings: ``spark.ledgerlens.qualityLog.url`` (default: an in-memory Derby
+    database inside this Spark process), ``.table``, ``.driver``, ``.user`` and
+    ``.password``; credentials are never written in code.
+    """
+    from ledgerlens.plans.quality_log import append_scorecard, connection_from_conf
+
+    url, table, props = connection_from_conf(spark)
+    return append_scorecard(quality.quality_report(raw_table(spark, data_dir)), url, table, props)
