@@ -32,8 +32,17 @@ def deduplicate(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Rows with no NULL in any column (and, for float columns, no NaN)."""
-    return df.na.drop(how="any")
+    """Rows with no NULL in any column (and, for float columns, no NaN).
+
+    Written as one IsNotNull test per column so the tests reach the Parquet scan.
+    """
+    tests = []
+    for field in df.schema.fields:
+        ok = F.col(field.name).isNotNull()
+        if field.dataType.simpleString() in ("double", "float"):
+            ok = ok & ~F.isnan(field.name)
+        tests.append(ok)
+    return df.where(reduce(lambda a, b: a & b, tests)) if tests else df
 
 
 def keep_positive(df: DataFrame, amount: str = "amount") -> DataFrame:

@@ -300,7 +300,7 @@ def rows_written_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "csv_lines")).select("file_name", "line_no", "line")
+    return io.spread(spark.read.parquet(table_path(data_dir, "csv_lines")).select("file_name", "line_no", "line"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,20 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer splits than it has cores.
+
+    Small or unsplittable inputs (one Parquet row group, one gzip file) are read
+    by a single task; spreading them first lets CPU-heavy parsing use every
+    core. Large inputs already have enough splits and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def sample_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """At most ``n`` rows of the table, unchanged; which rows is not fixed."""
     return df.limit(n)

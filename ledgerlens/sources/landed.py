@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import RAW_COLUMNS
 
 # A comma with an even number of double quotes after it lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive quantifiers keep the look-ahead linear in the line length.
+_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _BOM = "﻿"
 DECLARED_HEADER = ",".join(RAW_COLUMNS)
 QUARANTINE_REASONS = ("blank", "header", "short", "long")
