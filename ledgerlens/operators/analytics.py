@@ -198,8 +198,9 @@ def repeated_pairs(clean: DataFrame, min_rows: int = 5) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, micros: Column, bucket: int) -> DataFrame:
+    us = F.col("_us")
     return df.withColumn("_us", micros).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(bucket)).cast("bigint")
+        "_bucket", ((us - F.pmod(us, F.lit(bucket))) / F.lit(bucket)).cast("bigint")
     )
 
 

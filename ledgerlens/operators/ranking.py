@@ -2,9 +2,12 @@
 
 Rows are first collapsed to distinct (group, value) pairs with their counts,
 which map-side combining makes cheap even when one value repeats millions of
-times. The pairs are range-partitioned by (group, value), so a large group spans
-many partitions; each partition adds up its own counts in order, and a small
-table of per-partition totals gives every partition its offset within the group.
+times. Each group's distinct values are then cut into buckets at approximate
+quantiles, so a large group spans many buckets of similar size. Each bucket
+adds up its own counts in value order, and a small table of per-bucket totals
+gives every bucket its offset within the group. Buckets are a deterministic
+function of the data, so every branch of the plan, and any recomputation after
+a lost executor, assigns rows to the same bucket.
 """
 
 from __future__ import annotations
@@ -12,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 64
 
-def value_ranks(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """One row per distinct non-NULL (group, value).
+
+def value_ranks(df: DataFrame, group: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
+    """One row per distinct non-NULL (group, value) of a numeric value.
 
     Columns: the group keys, ``value``, ``n`` (rows with that value), ``below``
     (rows of the group with a strictly smaller value) and ``total`` (rows of the
@@ -25,15 +30,19 @@ def value_ranks(df: DataFrame, group: list[str], value: str) -> DataFrame:
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    parts = counts.repartitionByRange(*group, value).withColumn("_pid", F.spark_partition_id())
-    before = Window.partitionBy("_pid", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = parts.withColumn("_below_local", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    per_part = parts.groupBy(*group, "_pid").agg(F.sum("n").alias("_part_n"))
-    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn(
-        "_offset", F.coalesce(F.sum("_part_n").over(earlier), F.lit(0))
-    ).withColumn("total", F.sum("_part_n").over(Window.partitionBy(*group)))
-    return local.join(offsets, [*group, "_pid"]).select(
+    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    cuts = counts.groupBy(*group).agg(F.percentile_approx(value, fractions, 10_000).alias("_cuts"))
+    keyed = counts.join(cuts, group).withColumn(
+        "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
+    ).drop("_cuts")
+    before = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_below_local", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    per_bucket = keyed.groupBy(*group, "_b").agg(F.sum("n").alias("_bucket_n"))
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn(
+        "_offset", F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0))
+    ).withColumn("total", F.sum("_bucket_n").over(Window.partitionBy(*group)))
+    return local.join(offsets, [*group, "_b"]).select(
         *group,
         value,
         F.col("n").cast("bigint").alias("n"),
