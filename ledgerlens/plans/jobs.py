@@ -491,7 +491,7 @@ def risk_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders clustered by behaviour profile."""
-    return models.sender_clusters(clean_table(spark, data_dir))
+    return models.sender_clusters(clean_table(spark, data_dir), model_dir=state_dir(spark, "sender_clusters", data_dir))
 
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:

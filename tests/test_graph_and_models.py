@@ -105,6 +105,10 @@ def test_stratified_sample_reproducible_and_sized(spark, data_dir):
 
 def test_anomaly_classifier_auc(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    # A counted write first: the session then holds observations, which scoring must not ship to executors.
+    from ledgerlens.plans.daily_run import write_counted
+
+    assert write_counted(spark.range(5), tempfile.mkdtemp(prefix="counted-") + "/t") == 5
     scored, auc = models.anomaly_classifier(jobs.clean_table(spark, odd), tempfile.mkdtemp(prefix="model-"))
     assert auc >= 0.8
     bounds = scored.agg(F.min("p_flagged"), F.max("p_flagged")).first()
@@ -118,3 +122,13 @@ def test_quality_log_appends(spark, small_dir):
     append_scorecard(card, url, "data_quality_logs", props)
     log = append_scorecard(card, url, "data_quality_logs", props).collect()
     assert len(log) == 2 and tuple(log[-1]) == tuple(card.first())
+
+
+def test_auc_matches_pairwise_count(spark):
+    # Made-up scores with ties between and within classes.
+    rows = [(0.9, 1.0), (0.8, 1.0), (0.8, 0.0), (0.5, 0.0), (0.5, 1.0), (0.1, 0.0), (0.5, 0.0)]
+    df = spark.createDataFrame(rows, "p_flagged double, label double")
+    pos = [s for s, y in rows if y == 1.0]
+    neg = [s for s, y in rows if y == 0.0]
+    want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert math.isclose(models.roc_auc(df), want, rel_tol=1e-12)
