@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlens import __version__
 from ledgerlens.operators import analytics, cleaning, feed, graph, models, quality, reports, runlog, sketches
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
@@ -27,9 +28,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _input_identity(data_dir: str) -> str:
+    """The input folder with the size and modification time of each table, where they can be read."""
+    parts = [os.path.abspath(data_dir), __version__]
+    for name in ("raw_txn", "txn_feed", "csv_lines", "run_log"):
+        try:
+            info = os.stat(table_path(data_dir, name))
+            parts.append(f"{name}:{info.st_size}:{info.st_mtime_ns}")
+        except OSError:
+            parts.append(f"{name}:-")
+    return "|".join(parts)
+
+
 def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A job's own folder for tables it maintains, one per input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A job's own folder for the tables it maintains, one per input and library version.
+
+    Changed input files or changed rules get a fresh folder, so a maintained
+    table is never carried over from different input.
+    """
+    digest = hashlib.sha1(_input_identity(data_dir).encode()).hexdigest()[:12]
     return work_dir(spark, job, digest)
 
 
@@ -513,3 +530,192 @@ def quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
     url, table, props = connection_from_conf(spark)
     return append_scorecard(quality.quality_report(raw_table(spark, data_dir)), url, table, props)
+
+
+# Single operators, each applied to the given tables
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with no NULL in any column."""
+    return cleaning.drop_incomplete(raw_table(spark, data_dir))
+
+
+def keep_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose amount is a number above zero."""
+    return cleaning.keep_positive(raw_table(spark, data_dir))
+
+
+def keep_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose amount is a number, amount text unchanged."""
+    return cleaning.keep_numeric(raw_table(spark, data_dir))
+
+
+def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct landed row."""
+    return cleaning.deduplicate(raw_table(spark, data_dir))
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row in the 13 declared types."""
+    return cleaning.conform(raw_table(spark, data_dir))
+
+
+def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed amount text with its value as a number (NULL when it is not one)."""
+    from ledgerlens.functions.parsing import parse_number as number
+
+    return raw_table(spark, data_dir).select("amount", number("amount").alias("amount_value"))
+
+
+def null_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed row, whether its amount and region are missing, and the amount kept only when present."""
+    from pyspark.sql import functions as F
+
+    raw = raw_table(spark, data_dir)
+    return raw.select(
+        F.col("amount").isNull().alias("amount_missing"),
+        F.col("location_region").isNull().alias("region_missing"),
+        F.when(F.col("amount").isNotNull(), F.col("amount")).alias("amount_present"),
+    )
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows, copies included, as one row."""
+    return quality.scorecard(raw_table(spark, data_dir)).select("total_records")
+
+
+def null_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL cells over all landed columns, as one row."""
+    return quality.scorecard(raw_table(spark, data_dir)).select("null_counts")
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows minus distinct landed rows, as one row."""
+    return quality.scorecard(raw_table(spark, data_dir)).select("duplicate_count")
+
+
+def invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative amounts plus non-numeric amount texts, as one row."""
+    return quality.scorecard(raw_table(spark, data_dir)).select("invalid_count")
+
+
+def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk score per region over the clean rows, unordered."""
+    return reports.group_mean(clean_table(spark, data_dir), "location_region", "risk_score", "avg_risk_score")
+
+
+def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest clean timestamp as one row (NULL when there is none)."""
+    from pyspark.sql import functions as F
+
+    return clean_table(spark, data_dir).agg(F.max("timestamp").alias("latest"))
+
+
+def filter_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows whose type is exactly 'sale'."""
+    from pyspark.sql import functions as F
+
+    return clean_table(spark, data_dir).where(F.col("transaction_type") == "sale")
+
+
+def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows projected to their UTC date as data, amount and receiving address."""
+    from ledgerlens.functions.parsing import utc_date
+
+    return clean_table(spark, data_dir).select(utc_date("timestamp").alias("data"), "amount", "receiving_address")
+
+
+def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean timestamp with its UTC calendar date."""
+    from ledgerlens.functions.parsing import utc_date
+
+    return clean_table(spark, data_dir).select("timestamp", utc_date("timestamp").alias("date"))
+
+
+def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region risk written as SQL over a session view of the clean rows."""
+    return io.sql_over_view(
+        clean_table(spark, data_dir),
+        "clean_transactions",
+        "SELECT location_region, avg(risk_score) AS avg_risk_score FROM clean_transactions "
+        "GROUP BY location_region ORDER BY avg_risk_score DESC NULLS LAST, location_region ASC",
+    )
+
+
+def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table twice into one folder and read it back: the rerun replaces the first write."""
+    path = os.path.join(state_dir(spark, "parquet_overwrite", data_dir), "clean")
+    for _ in range(2):
+        io.overwrite_parquet(clean_table(spark, data_dir), path)
+    return io.read_declared_parquet(spark, path)
+
+
+def _single_operator_sql() -> dict[str, str]:
+    from ledgerlens.functions.parsing import IS_NUMBER_SQL, NUMBER_SQL
+    from ledgerlens.operators.cleaning import CLEAN_ROWS_SQL, _complete_sql, _typed_select_sql
+    from ledgerlens.operators.quality import SCORECARD_SQL
+
+    clean = f"WITH clean AS ({CLEAN_ROWS_SQL}) "
+    return {
+        "drop_incomplete": f"SELECT * FROM raw_txn WHERE {_complete_sql()}",
+        "keep_positive": f"SELECT * FROM raw_txn WHERE {NUMBER_SQL.format('amount')} > 0",
+        "keep_numeric": f"SELECT * FROM raw_txn WHERE {IS_NUMBER_SQL.format('amount')}",
+        "deduplicate": "SELECT DISTINCT * FROM raw_txn",
+        "conform_schema": f"SELECT {_typed_select_sql()} FROM raw_txn",
+        "parse_number": f"SELECT amount, {NUMBER_SQL.format('amount')} AS amount_value FROM raw_txn",
+        "null_flag": (
+            "SELECT amount IS NULL AS amount_missing, location_region IS NULL AS region_missing, "
+            "CASE WHEN amount IS NOT NULL THEN amount END AS amount_present FROM raw_txn"
+        ),
+        "row_count": f"SELECT total_records FROM ({SCORECARD_SQL})",
+        "null_total": f"SELECT null_counts FROM ({SCORECARD_SQL})",
+        "duplicate_count": f"SELECT duplicate_count FROM ({SCORECARD_SQL})",
+        "invalid_count": f"SELECT invalid_count FROM ({SCORECARD_SQL})",
+        "group_mean": clean + "SELECT location_region, avg(risk_score) AS avg_risk_score FROM clean GROUP BY 1",
+        "global_max": clean + 'SELECT max("timestamp") AS latest FROM clean',
+        "filter_type": clean + "SELECT * FROM clean WHERE transaction_type = 'sale'",
+        "project_alias": clean + 'SELECT CAST("timestamp" AS DATE) AS data, amount, receiving_address FROM clean',
+        "timestamp_to_date": clean + 'SELECT "timestamp", CAST("timestamp" AS DATE) AS date FROM clean',
+        "parquet_overwrite": CLEAN_ROWS_SQL,
+        "read_declared_parquet": "SELECT " + ", ".join(f'"{f.name}"' for f in TRANSACTION_SCHEMA.fields) + " FROM txn_feed",
+    }
+
+
+_SINGLE = _single_operator_sql()
+
+# DuckDB reference: landed rows without any NULL.
+COMPLETE_ROWS_SQL = _SINGLE["drop_incomplete"]
+# DuckDB reference: landed rows with a positive numeric amount.
+POSITIVE_AMOUNT_ROWS_SQL = _SINGLE["keep_positive"]
+# DuckDB reference: landed rows with a numeric amount.
+NUMERIC_AMOUNT_ROWS_SQL = _SINGLE["keep_numeric"]
+# DuckDB reference: distinct landed rows.
+DISTINCT_ROWS_SQL = _SINGLE["deduplicate"]
+# DuckDB reference: every landed row typed.
+TYPED_ROWS_SQL = _SINGLE["conform_schema"]
+# DuckDB reference: amount texts with their numeric value.
+AMOUNT_VALUES_SQL = _SINGLE["parse_number"]
+# DuckDB reference: missing-value flags per landed row.
+MISSING_VALUE_FLAGS_SQL = _SINGLE["null_flag"]
+# DuckDB reference: the landed row count.
+ROW_COUNT_SQL = _SINGLE["row_count"]
+# DuckDB reference: NULL cells over the landed table.
+NULL_CELL_COUNT_SQL = _SINGLE["null_total"]
+# DuckDB reference: repeated landed rows beyond the first copies.
+DUPLICATE_COUNT_SQL = _SINGLE["duplicate_count"]
+# DuckDB reference: invalid amounts by the corrected rule.
+INVALID_COUNT_SQL = _SINGLE["invalid_count"]
+# DuckDB reference: mean risk per region, unordered.
+MEAN_RISK_PER_REGION_SQL = _SINGLE["group_mean"]
+# DuckDB reference: the latest clean timestamp.
+LATEST_TIMESTAMP_SQL = _SINGLE["global_max"]
+# DuckDB reference: clean sales.
+CLEAN_SALES_SQL = _SINGLE["filter_type"]
+# DuckDB reference: clean rows as date, amount and receiver.
+DATED_AMOUNTS_SQL = _SINGLE["project_alias"]
+# DuckDB reference: clean timestamps with their UTC dates.
+TIMESTAMPS_WITH_DATES_SQL = _SINGLE["timestamp_to_date"]
+# DuckDB reference: the clean table as read back after two overwrites.
+OVERWRITTEN_CLEAN_ROWS_SQL = _SINGLE["parquet_overwrite"]
+# DuckDB reference: the feed's 13 business columns.
+FEED_BUSINESS_COLUMNS_SQL = _SINGLE["read_declared_parquet"]
