@@ -131,3 +131,22 @@ def address_rank(
         if summary.delta < tolerance:
             break
     return ranks.select(F.col("node").alias("address"), "rank")
+
+
+def _components_sql() -> str:
+    from ledgerlens.operators.cleaning import CLEAN_ROWS_SQL
+
+    return (
+        f"WITH RECURSIVE clean AS ({CLEAN_ROWS_SQL}), "
+        "e AS (SELECT sending_address AS a, receiving_address AS b FROM clean "
+        "UNION SELECT receiving_address, sending_address FROM clean), "
+        "nodes AS (SELECT a AS node FROM e UNION SELECT b FROM e), "
+        "reach(node, label) AS (SELECT node, node FROM nodes UNION "
+        "SELECT e.b, r.label FROM reach r JOIN e ON r.node = e.a), "
+        "comp AS (SELECT node, min(label) AS component FROM reach GROUP BY node) "
+        "SELECT node AS address, component, count(*) OVER (PARTITION BY component) AS size FROM comp"
+    )
+
+
+# DuckDB reference: connected clusters by exhaustive reachability (quadratic; for small tables).
+ADDRESS_CLUSTERS_SQL = _components_sql()

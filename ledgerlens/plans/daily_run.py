@@ -139,3 +139,20 @@ def run_summary(spark: SparkSession, written: dict[str, int]) -> DataFrame:
     """One row per output table with the rows written to it."""
     schema = "table_name string, rows_written bigint"
     return spark.createDataFrame([(n, int(written[n])) for n in OUTPUT_TABLES], schema)
+
+
+def _outputs_sql() -> str:
+    from ledgerlens.operators.cleaning import CLEAN_ROWS_SQL
+    from ledgerlens.operators.reports import TOP_SALES_AT_LATEST_INSTANT_SQL
+
+    return (
+        f"WITH clean AS ({CLEAN_ROWS_SQL}) "
+        "SELECT 'clean_transactions' AS table_name, count(*) AS rows_written FROM clean "
+        "UNION ALL SELECT 'quality_report', CAST(1 AS BIGINT) "
+        "UNION ALL SELECT 'region_risk', count(DISTINCT location_region) FROM clean "
+        f"UNION ALL SELECT 'latest_top_sales', (SELECT count(*) FROM ({TOP_SALES_AT_LATEST_INSTANT_SQL}))"
+    )
+
+
+# DuckDB reference: rows written to each output table of the daily run.
+DAILY_RUN_OUTPUT_ROWS_SQL = _outputs_sql()
