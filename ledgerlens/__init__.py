@@ -5,4 +5,4 @@ cluster runs it; nothing is collected to the driver except bounded samples and
 single audit rows.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

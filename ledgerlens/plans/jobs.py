@@ -357,8 +357,19 @@ def clean_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the landed CSV files to the clean table built from raw_txn, skipping files merged before."""
-    table = tables.CommittedTable(spark, state_dir(spark, "incremental_clean_merge", data_dir), TRANSACTION_SCHEMA)
+    """Add the landed CSV files to the clean table built from raw_txn, skipping files merged before.
+
+    Rows equal in all 13 columns share their UTC day, so a batch is compared
+    only with the stored days it touches.
+    """
+    from ledgerlens.functions.parsing import utc_date
+
+    table = tables.CommittedTable(
+        spark,
+        state_dir(spark, "incremental_clean_merge", data_dir),
+        TRANSACTION_SCHEMA,
+        day_of=lambda: utc_date("timestamp"),
+    )
     if table.read() is None:
         table.commit(clean_table(spark, data_dir), ["raw_txn"])
     lines = csv_lines_table(spark, data_dir)
@@ -367,7 +378,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if files:
         fresh = lines.where(lines.file_name.isin(files))
         batch = cleaning.clean(landed.ingest(fresh))
-        table.commit(batch.subtract(table.read()), files)
+        table.commit(batch.subtract(table.read_days_of(batch)), files)
     return table.read()
 
 

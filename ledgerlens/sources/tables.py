@@ -17,10 +17,11 @@ beyond Parquet is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -30,7 +31,7 @@ from ledgerlens.session import checkpoint_root
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
-        T.StructField("path", T.StringType(), False),
+        T.StructField("batch", T.StringType(), False),
         T.StructField("sources", T.ArrayType(T.StringType()), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
@@ -56,16 +57,28 @@ def _read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
 
 @dataclass
 class CommittedTable:
-    """An append-only Parquet table whose visible batches are listed in a commit log."""
+    """An append-only Parquet table whose visible batches are listed in a commit log.
+
+    All batches live under one folder partitioned by ``_batch`` (a unique id
+    per write attempt) and, with ``day_of``, by a derived ``_day``. Readers keep
+    only the batch ids in the commit log, so a write that failed before its
+    commit is never seen, and readers that need only some days prune the rest
+    at the scan.
+    """
 
     spark: SparkSession
     root: str
     schema: T.StructType
+    day_of: Callable[[], Column] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
     def commits(self) -> DataFrame | None:
         return _read_or_none(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path))
 
@@ -77,21 +90,39 @@ class CommittedTable:
         """Source names recorded by every commit so far."""
         return {s for row in self._committed() for s in row.sources}
 
-    def read(self) -> DataFrame | None:
+    def _stored_schema(self) -> T.StructType:
+        extra = [T.StructField("_batch", T.StringType(), True), T.StructField("_day", T.DateType(), True)]
+        return T.StructType([*self.schema.fields, *extra])
+
+    def read(self, with_day: bool = False) -> DataFrame | None:
         """The committed table, or None before the first commit."""
-        paths = [row.path for row in self._committed()]
-        if not paths:
+        batches = [row.batch for row in self._committed()]
+        if not batches:
             return None
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        visible = stored.where(F.col("_batch").isin(batches)).drop("_batch")
+        return visible if with_day else visible.drop("_day")
+
+    def read_days_of(self, batch: DataFrame) -> DataFrame | None:
+        """The committed rows on the days present in ``batch``; other days are pruned at the scan."""
+        stored = self.read(with_day=True)
+        if stored is None or self.day_of is None:
+            return None if stored is None else stored.drop("_day")
+        days = batch.select(self.day_of().alias("_day")).distinct()
+        dated = stored.join(days, "_day", "left_semi")
+        undated = stored.where(F.col("_day").isNull())
+        return dated.unionByName(undated).drop("_day")
 
     def commit(self, batch: DataFrame, sources: list[str]) -> int:
-        """Write a batch to its own folder, then make it visible with one log row."""
+        """Write a batch under a fresh batch id, then make it visible with one log row."""
         done = self._committed()
         version = (done[-1].version if done else 0) + 1
-        path = f"{self.root}/v={version:08d}"
-        batch.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        batch_id = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        day = self.day_of() if self.day_of is not None else F.lit(None).cast("date")
+        rows = batch.select(*[f.name for f in self.schema.fields]).withColumn("_batch", F.lit(batch_id))
+        rows.withColumn("_day", day).write.mode("append").partitionBy("_batch", "_day").parquet(self.data_path)
         entry = self.spark.createDataFrame(
-            [(version, path, sorted(sources), dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(version, batch_id, sorted(sources), dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
