@@ -108,3 +108,19 @@ def edge_schema():
     from ledgerlens.schema import RAW_SCHEMA
 
     return RAW_SCHEMA
+
+
+def test_hot_copy_group_is_expanded_whole(spark):
+    # A made-up landed row repeated 10,000 times, plus one distinct row.
+    hot = ("2024-03-02 10:00:00", "s1", "r1", "5", "sale", "x", "10.0", "1", "1", "p", "a", "1", "low")
+    other = ("2024-03-02 10:00:00", "s2", "r1", "-5", "sale", "x", "10.0", "1", "1", "p", "a", "1", "low")
+    df = spark.range(10_000).selectExpr(*[f"'{v}' AS {c}" for v, c in zip(hot, edge_schema().names)])
+    df = df.unionByName(spark.createDataFrame([other], edge_schema()))
+    from ledgerlens.operators.cleaning import rejected_rows
+
+    counts = {r.reason: r["count"] for r in rejected_rows(df).groupBy("reason").count().collect()}
+    assert counts == {"duplicate": 9_999, "not_positive": 1}
+    summary = {r.reason: r.n for r in rejection_summary(df).collect()}
+    assert summary == {"duplicate": 9_999, "incomplete": 0, "not_numeric": 0, "not_positive": 1, "kept": 1}
+    card = quality_report(df).first()
+    assert (card.total_records, card.duplicate_count, card.invalid_count) == (10_001, 9_999, 1)
