@@ -104,6 +104,12 @@ def clean(raw: DataFrame, amount: str = "amount") -> DataFrame:
     )
 
 
+def clean_from_counts(counted: DataFrame, amount: str = "amount") -> DataFrame:
+    """The clean table from distinct raw rows with copy counts (see ``count_copies``)."""
+    distinct_rows = counted.select(*RAW_COLUMNS)
+    return distinct_rows.transform(drop_incomplete).transform(lambda d: keep_positive(d, amount)).transform(conform)
+
+
 def _any_null(cols: tuple[str, ...] = RAW_COLUMNS) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 

@@ -57,8 +57,20 @@ def scorecard(
     """
     key_names = list(by or {})
     keyed = raw.select(*[(by or {})[k].alias(k) for k in key_names], *RAW_COLUMNS)
-    distinct_rows = keyed.groupBy(*key_names, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    distinct_rows = keyed.groupBy(*key_names, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return scorecard_of_counts(distinct_rows, key_names, amount, formula)
+
+
+def scorecard_of_counts(
+    counted: DataFrame,
+    key_names: list[str] | None = None,
+    amount: str = "amount",
+    formula: str = "corrected",
+    copies: str = "copies",
+) -> DataFrame:
+    """The scorecard from distinct rows and their copy counts (see ``cleaning.count_copies``)."""
+    key_names = list(key_names or [])
+    n = F.col(copies)
     sums = [
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce(F.sum(n * null_cells()), F.lit(0)).cast("bigint").alias("null_counts"),
@@ -67,7 +79,7 @@ def scorecard(
         .cast("bigint")
         .alias("invalid_count"),
     ]
-    grouped = distinct_rows.groupBy(*key_names).agg(*sums) if key_names else distinct_rows.agg(*sums)
+    grouped = counted.groupBy(*key_names).agg(*sums) if key_names else counted.agg(*sums)
     valid = F.col("total_records") - (
         F.col("null_counts") + F.col("duplicate_count") + F.col("invalid_count")
     )

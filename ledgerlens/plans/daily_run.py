@@ -16,12 +16,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators.cleaning import clean
-from ledgerlens.operators.quality import quality_report
+from ledgerlens.operators.cleaning import clean_from_counts, count_copies
+from ledgerlens.operators.quality import scorecard_of_counts
 from ledgerlens.operators.reports import latest_top_sales, region_risk
 from ledgerlens.schema import STAGES
 from ledgerlens.sources.io import (
@@ -114,12 +115,22 @@ def run_daily(
     written: dict[str, int] = {}
 
     audit.run(1, names[1], lambda: len(sample_rows(read(), sample_size).collect()))
-    written["quality_report"] = audit.run(
-        2, names[2], lambda: write_counted(quality_report(read(), formula=formula).coalesce(1), paths["quality_report"])
-    )
-    written["clean_transactions"] = audit.run(
-        3, names[3], lambda: write_counted(clean(read()), paths["clean_transactions"])
-    )
+    # The scorecard and the clean table both start from the distinct raw rows with
+    # their copy counts: one scan and one shuffle, kept on the executors between the two stages.
+    counted = count_copies(read()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written["quality_report"] = audit.run(
+            2,
+            names[2],
+            lambda: write_counted(
+                scorecard_of_counts(counted, formula=formula).coalesce(1), paths["quality_report"]
+            ),
+        )
+        written["clean_transactions"] = audit.run(
+            3, names[3], lambda: write_counted(clean_from_counts(counted), paths["clean_transactions"])
+        )
+    finally:
+        counted.unpersist()
 
     def typed_clean() -> DataFrame:
         return read_declared_parquet(spark, paths["clean_transactions"])
