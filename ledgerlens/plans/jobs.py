@@ -74,8 +74,10 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row that cleaning removes, with the first reason."""
-    return cleaning.rejected_rows(raw_table(spark, data_dir))
+    """Every landed row that cleaning removes, with the first reason, written as a quarantine table and read back."""
+    path = os.path.join(state_dir(spark, "rejected_rows", data_dir), "quarantine")
+    io.overwrite_parquet(cleaning.rejected_rows(raw_table(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +323,9 @@ def csv_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed CSV lines parsed by their headers into the 13 raw text columns."""
-    return landed.ingest(csv_lines_table(spark, data_dir))
+    """Landed CSV lines parsed by their headers into the 13 raw text columns; rejected lines go to a quarantine table."""
+    root = state_dir(spark, "csv_ingest", data_dir)
+    return landed.write_ingest(csv_lines_table(spark, data_dir), f"{root}/rows", f"{root}/quarantine")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

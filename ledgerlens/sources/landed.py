@@ -91,6 +91,24 @@ def ingest(lines: DataFrame) -> DataFrame:
     return bind_columns(classified_lines(lines))
 
 
+def write_ingest(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFrame:
+    """Parse landed lines once; write accepted rows and rejected lines as two tables, replacing earlier output.
+
+    Returns the accepted rows as written.
+    """
+    from pyspark import StorageLevel
+
+    spark = lines.sparkSession
+    classified = classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bind_columns(classified).write.mode("overwrite").parquet(rows_path)
+        rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(rows_path)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected body lines with the first reason: blank, header, short or long."""
     return classified_lines(lines).where(F.col("reason").isNotNull()).select(
