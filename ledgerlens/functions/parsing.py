@@ -112,7 +112,7 @@ def fold_spaces_lower(c: str | Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))
 
 
-# The same rules in DuckDB SQL, for reference queries that check the Spark jobs.
+# The same rules in DuckDB SQL, for equivalent queries that check the Spark jobs.
 # Each is a template over one column expression.
 NUMBER_SQL = (
     "(CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?') "

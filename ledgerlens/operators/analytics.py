@@ -307,32 +307,32 @@ def _clean_cte() -> str:
 # Unicode white space as a DuckDB (RE2) character class.
 _WHITE_SPACE_SQL = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
-# DuckDB reference: sales per UTC day.
+# DuckDB equivalent: sales per UTC day.
 SALES_PER_DAY_SQL = _clean_cte() + (
     'SELECT CAST("timestamp" AS DATE) AS day, count(*) AS sales, sum(amount) AS total_amount, '
     "max(amount) AS max_amount FROM clean WHERE \"timestamp\" IS NOT NULL AND transaction_type = 'sale' GROUP BY 1"
 )
 
-# DuckDB reference: rows and amount per UTC hour and type.
+# DuckDB equivalent: rows and amount per UTC hour and type.
 VOLUME_PER_HOUR_AND_TYPE_SQL = _clean_cte() + (
     "SELECT date_trunc('hour', \"timestamp\") AS hour, transaction_type, count(*) AS n, "
     'sum(amount) AS total_amount FROM clean WHERE "timestamp" IS NOT NULL GROUP BY 1, 2'
 )
 
-# DuckDB reference: rows and mean risk per UTC day and region.
+# DuckDB equivalent: rows and mean risk per UTC day and region.
 RISK_PER_DAY_AND_REGION_SQL = _clean_cte() + (
     'SELECT CAST("timestamp" AS DATE) AS day, location_region, count(*) AS n, avg(risk_score) AS avg_risk_score '
     'FROM clean WHERE "timestamp" IS NOT NULL GROUP BY 1, 2'
 )
 
-# DuckDB reference: mean risk per folded region name, ordered.
+# DuckDB equivalent: mean risk per folded region name, ordered.
 RISK_PER_FOLDED_REGION_SQL = _clean_cte() + (
     f"SELECT lower(trim(regexp_replace(location_region, '{_WHITE_SPACE_SQL}', ' ', 'g'))) AS region, "
     "count(*) AS n, avg(risk_score) AS avg_risk_score FROM clean GROUP BY 1 "
     "ORDER BY avg_risk_score DESC NULLS LAST, region ASC"
 )
 
-# DuckDB reference: anomaly shares per region.
+# DuckDB equivalent: anomaly shares per region.
 ANOMALY_SHARE_PER_REGION_SQL = _clean_cte() + (
     "SELECT location_region, count(*) AS n, count(*) FILTER (WHERE anomaly = 'high') AS high, "
     "count(*) FILTER (WHERE anomaly = 'medium') AS medium, "
@@ -341,27 +341,27 @@ ANOMALY_SHARE_PER_REGION_SQL = _clean_cte() + (
     "FROM clean GROUP BY 1"
 )
 
-# DuckDB reference: summary per age group, pattern and IP prefix.
+# DuckDB equivalent: summary per age group, pattern and IP prefix.
 SEGMENT_SUMMARY_SQL = _clean_cte() + (
     "SELECT age_group, purchase_pattern, ip_prefix, count(*) AS n, avg(risk_score) AS avg_risk_score, "
     "avg(amount) AS avg_amount, avg(session_duration) AS avg_session FROM clean GROUP BY 1, 2, 3"
 )
 
-# DuckDB reference: amount distribution per type with the lower median.
+# DuckDB equivalent: amount distribution per type with the lower median.
 AMOUNT_DISTRIBUTION_PER_TYPE_SQL = _clean_cte() + (
     "SELECT transaction_type, count(*) AS n, min(amount) AS min_amount, max(amount) AS max_amount, "
     "avg(amount) AS mean_amount, stddev_samp(amount) AS stddev_amount, "
     "quantile_disc(amount, 0.5) AS median_amount FROM clean GROUP BY 1"
 )
 
-# DuckDB reference: the ten senders moving the most money.
+# DuckDB equivalent: the ten senders moving the most money.
 TOP_TEN_SENDERS_SQL = _clean_cte() + (
     "SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, sending_address) AS INTEGER) AS rank, "
     "sending_address, total_amount, n FROM (SELECT sending_address, sum(amount) AS total_amount, "
     "count(*) AS n FROM clean GROUP BY 1) ORDER BY rank LIMIT 10"
 )
 
-# DuckDB reference: three receivers with the largest sale totals per region.
+# DuckDB equivalent: three receivers with the largest sale totals per region.
 TOP_SALE_RECEIVERS_PER_REGION_SQL = _clean_cte() + (
     "SELECT * FROM (SELECT location_region, CAST(row_number() OVER (PARTITION BY location_region "
     "ORDER BY total_amount DESC, receiving_address) AS INTEGER) AS rank, receiving_address, total_amount, n "
@@ -369,7 +369,7 @@ TOP_SALE_RECEIVERS_PER_REGION_SQL = _clean_cte() + (
     "FROM clean WHERE transaction_type = 'sale' GROUP BY 1, 2)) WHERE rank <= 3"
 )
 
-# DuckDB reference: three largest sales at each region's latest instant.
+# DuckDB equivalent: three largest sales at each region's latest instant.
 TOP_SALES_AT_REGION_LATEST_SQL = _clean_cte() + (
     "SELECT * FROM (SELECT c.location_region, CAST(row_number() OVER (PARTITION BY c.location_region "
     "ORDER BY amount DESC, receiving_address) AS INTEGER) AS rank, CAST(c.\"timestamp\" AS DATE) AS data, "
@@ -378,7 +378,7 @@ TOP_SALES_AT_REGION_LATEST_SQL = _clean_cte() + (
     "WHERE transaction_type = 'sale') WHERE rank <= 3"
 )
 
-# DuckDB reference: activity per sender.
+# DuckDB equivalent: activity per sender.
 SENDER_ACTIVITY_SQL = _clean_cte() + (
     "SELECT sending_address, count(*) AS n, sum(amount) AS total_amount, "
     "count(DISTINCT receiving_address) AS receivers, min(\"timestamp\") AS first_seen, "
@@ -386,7 +386,7 @@ SENDER_ACTIVITY_SQL = _clean_cte() + (
     "count(*) FILTER (WHERE anomaly = 'high') AS high_anomaly FROM clean GROUP BY 1"
 )
 
-# DuckDB reference: money in, out and net per address.
+# DuckDB equivalent: money in, out and net per address.
 NET_FLOW_PER_ADDRESS_SQL = _clean_cte() + (
     "SELECT address, sum(sent) AS sent, sum(received) AS received, sum(received) - sum(sent) AS net, "
     "CAST(sum(is_sender) AS BIGINT) AS n_sent, CAST(sum(1 - is_sender) AS BIGINT) AS n_received FROM ("
@@ -394,14 +394,14 @@ NET_FLOW_PER_ADDRESS_SQL = _clean_cte() + (
     "UNION ALL SELECT receiving_address, 0.0, amount, 0 FROM clean) GROUP BY 1"
 )
 
-# DuckDB reference: pairs with at least five rows.
+# DuckDB equivalent: pairs with at least five rows.
 FREQUENT_PAIRS_SQL = _clean_cte() + (
     "SELECT sending_address, receiving_address, count(*) AS n, sum(amount) AS total_amount, "
     "count(DISTINCT CAST(\"timestamp\" AS DATE)) AS days, sending_address = receiving_address AS self_transfer "
     "FROM clean GROUP BY 1, 2 HAVING count(*) >= 5"
 )
 
-# DuckDB reference: repeats of the same payment within a minute.
+# DuckDB equivalent: repeats of the same payment within a minute.
 REPEATS_WITHIN_A_MINUTE_SQL = _clean_cte() + (
     "SELECT sending_address, receiving_address, amount, \"timestamp\", "
     "CAST((epoch_us(\"timestamp\") - prev) // 1000000 AS BIGINT) AS gap_seconds FROM ("
@@ -410,7 +410,7 @@ REPEATS_WITHIN_A_MINUTE_SQL = _clean_cte() + (
     "WHERE prev IS NOT NULL AND epoch_us(\"timestamp\") - prev <= 60000000"
 )
 
-# DuckDB reference: senders with twenty rows inside some hour.
+# DuckDB equivalent: senders with twenty rows inside some hour.
 HOURLY_BURST_SENDERS_SQL = _clean_cte() + (
     ", w AS (SELECT sending_address, \"timestamp\", count(*) OVER (PARTITION BY sending_address "
     "ORDER BY epoch_us(\"timestamp\") RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS c "
@@ -419,7 +419,7 @@ HOURLY_BURST_SENDERS_SQL = _clean_cte() + (
     "FROM w JOIN m ON w.sending_address = m.sending_address AND w.c = m.mc WHERE m.mc >= 20 GROUP BY 1, 2"
 )
 
-# DuckDB reference: counts per region and known type.
+# DuckDB equivalent: counts per region and known type.
 TYPE_COUNTS_PER_REGION_SQL = _clean_cte() + (
     "SELECT location_region, "
     + ", ".join(f"count(*) FILTER (WHERE transaction_type = '{k}') AS {k}" for k in KNOWN_TYPES)
@@ -428,7 +428,7 @@ TYPE_COUNTS_PER_REGION_SQL = _clean_cte() + (
     + ")) AS other FROM clean GROUP BY 1"
 )
 
-# DuckDB reference: percent rank of risk within region.
+# DuckDB equivalent: percent rank of risk within region.
 RISK_PERCENT_RANK_SQL = _clean_cte() + (
     "SELECT *, percent_rank() OVER (PARTITION BY location_region ORDER BY risk_score) AS pct "
     "FROM clean WHERE risk_score IS NOT NULL"

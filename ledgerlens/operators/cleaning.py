@@ -223,10 +223,10 @@ def _first_reason_sql() -> str:
 
 _RAW_LIST_SQL = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
 
-# DuckDB reference: the clean table over the landed rows.
+# DuckDB equivalent: the clean table over the landed rows.
 CLEAN_ROWS_SQL = _clean_rows_sql("raw_txn")
 
-# DuckDB reference: every landed row typed, with the columns that failed to parse.
+# DuckDB equivalent: every landed row typed, with the columns that failed to parse.
 TYPED_ROWS_WITH_FAILURES_SQL = (
     f"SELECT {_typed_select_sql('r.')}, list_filter(["
     + ", ".join(
@@ -239,14 +239,14 @@ TYPED_ROWS_WITH_FAILURES_SQL = (
     + ") AS t"
 )
 
-# DuckDB reference: landed rows removed by cleaning with their first reason.
+# DuckDB equivalent: landed rows removed by cleaning with their first reason.
 REJECTED_ROWS_SQL = (
     f"WITH c AS (SELECT {_RAW_LIST_SQL}, count(*) AS copies FROM raw_txn GROUP BY ALL) "
     f"SELECT {_RAW_LIST_SQL}, {_first_reason_sql()} AS reason FROM c WHERE {_first_reason_sql()} IS NOT NULL "
     f"UNION ALL SELECT {_RAW_LIST_SQL}, 'duplicate' AS reason FROM c, range(c.copies - 1)"
 )
 
-# DuckDB reference: removed rows per reason plus the kept count.
+# DuckDB equivalent: removed rows per reason plus the kept count.
 REJECTION_COUNTS_SQL = (
     f"WITH c AS (SELECT {_RAW_LIST_SQL}, count(*) AS copies FROM raw_txn GROUP BY ALL), "
     f"r AS (SELECT copies, {_first_reason_sql()} AS reason FROM c) "
@@ -267,5 +267,5 @@ def _negative_sql() -> str:
     )
 
 
-# DuckDB reference: landed rows with a negative numeric amount.
+# DuckDB equivalent: landed rows with a negative numeric amount.
 NEGATIVE_AMOUNTS_SQL = _negative_sql()

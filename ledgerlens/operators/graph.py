@@ -148,5 +148,5 @@ def _components_sql() -> str:
     )
 
 
-# DuckDB reference: connected clusters by exhaustive reachability (quadratic; for small tables).
+# DuckDB equivalent: connected clusters by exhaustive reachability (quadratic; for small tables).
 ADDRESS_CLUSTERS_SQL = _components_sql()

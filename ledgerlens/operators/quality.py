@@ -152,19 +152,19 @@ def _scorecard_sql(source: str, formula: str, keys: dict[str, str] | None = None
     )
 
 
-# DuckDB reference: the one-row scorecard, corrected invalid rule.
+# DuckDB equivalent: the one-row scorecard, corrected invalid rule.
 SCORECARD_SQL = _scorecard_sql("raw_txn", "corrected")
 
-# DuckDB reference: the one-row scorecard, literal invalid rule.
+# DuckDB equivalent: the one-row scorecard, literal invalid rule.
 SCORECARD_LITERAL_SQL = _scorecard_sql("raw_txn", "literal")
 
-# DuckDB reference: NULL cells per landed column.
+# DuckDB equivalent: NULL cells per landed column.
 NULL_COUNTS_BY_COLUMN_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count FROM raw_txn"
     for c in RAW_COLUMNS
 )
 
-# DuckDB reference: repeated landed rows with their copies.
+# DuckDB equivalent: repeated landed rows with their copies.
 REPEATED_ROWS_SQL = (
     "SELECT " + ", ".join(f'"{c}"' for c in RAW_COLUMNS) + ", count(*) AS copies FROM raw_txn "
     "GROUP BY ALL HAVING count(*) >= 2"
@@ -246,14 +246,14 @@ def _raw_audit_sql() -> dict[str, str]:
 
 _AUDIT = _raw_audit_sql()
 
-# DuckDB reference: amount texts that are not numbers.
+# DuckDB equivalent: amount texts that are not numbers.
 NON_NUMERIC_AMOUNT_TOKENS_SQL = _AUDIT["tokens"]
 
-# DuckDB reference: rows and parsed span per timestamp format.
+# DuckDB equivalent: rows and parsed span per timestamp format.
 TIMESTAMP_FORMAT_COUNTS_SQL = _AUDIT["formats"]
 
-# DuckDB reference: the scorecard per UTC event day.
+# DuckDB equivalent: the scorecard per UTC event day.
 SCORECARD_PER_DAY_SQL = _AUDIT["by_day"]
 
-# DuckDB reference: addresses with several spellings.
+# DuckDB equivalent: addresses with several spellings.
 ADDRESS_SPELLINGS_SQL = _AUDIT["spellings"]

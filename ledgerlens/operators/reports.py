@@ -73,19 +73,19 @@ def _clean_cte() -> str:
     return f"WITH clean AS ({CLEAN_ROWS_SQL}) "
 
 
-# DuckDB reference: mean risk per region, ordered.
+# DuckDB equivalent: mean risk per region, ordered.
 MEAN_RISK_BY_REGION_SQL = (
     _clean_cte()
     + "SELECT location_region, avg(risk_score) AS avg_risk_score FROM clean GROUP BY location_region "
     "ORDER BY avg_risk_score DESC NULLS LAST, location_region ASC"
 )
 
-# DuckDB reference: clean rows at the latest instant.
+# DuckDB equivalent: clean rows at the latest instant.
 ROWS_AT_LATEST_INSTANT_SQL = (
     _clean_cte() + 'SELECT * FROM clean WHERE "timestamp" = (SELECT max("timestamp") FROM clean)'
 )
 
-# DuckDB reference: the three largest sales at the latest instant.
+# DuckDB equivalent: the three largest sales at the latest instant.
 TOP_SALES_AT_LATEST_INSTANT_SQL = (
     _clean_cte()
     + 'SELECT CAST("timestamp" AS DATE) AS data, amount, receiving_address FROM clean '
@@ -93,7 +93,7 @@ TOP_SALES_AT_LATEST_INSTANT_SQL = (
     "ORDER BY amount DESC, receiving_address ASC LIMIT 3"
 )
 
-# DuckDB reference: the three largest sales on the latest UTC day.
+# DuckDB equivalent: the three largest sales on the latest UTC day.
 TOP_SALES_ON_LATEST_DAY_SQL = (
     _clean_cte()
     + 'SELECT CAST("timestamp" AS DATE) AS data, amount, receiving_address FROM clean '

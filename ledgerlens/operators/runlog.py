@@ -173,7 +173,7 @@ def _log_sql_parts() -> dict[str, str]:
 
 _P = _log_sql_parts()
 
-# DuckDB reference: stages each run must run again.
+# DuckDB equivalent: stages each run must run again.
 STAGES_TO_RERUN_SQL = (
     "WITH kept AS (" + _P["spurious"].format(src="run_log") + "), "
     "o AS (SELECT run_id, stage_no, arg_max(lower(status), (\"timestamp\", log_id)) AS outcome FROM kept GROUP BY ALL), "
@@ -183,7 +183,7 @@ STAGES_TO_RERUN_SQL = (
     "SELECT run_id, CAST(min(stage_no) AS INTEGER) AS first_stage, list_sort(list(stage_no)) AS stages FROM todo GROUP BY run_id"
 )
 
-# DuckDB reference: latest outcome of every stage of every run.
+# DuckDB equivalent: latest outcome of every stage of every run.
 LATEST_STAGE_OUTCOME_SQL = (
     "SELECT run_id, stage_no, lower(arg_max(status, (\"timestamp\", log_id))) AS status, "
     "count(DISTINCT (task_name, status, message, dag_name, rows_written, \"timestamp\")) AS attempts, "
@@ -191,7 +191,7 @@ LATEST_STAGE_OUTCOME_SQL = (
     "arg_max(rows_written, (\"timestamp\", log_id)) AS rows_written FROM run_log GROUP BY run_id, stage_no"
 )
 
-# DuckDB reference: failures per UTC day and task.
+# DuckDB equivalent: failures per UTC day and task.
 FAILURES_PER_DAY_AND_TASK_SQL = (
     "WITH d AS (" + _P["distinct"] + "), kept AS (" + _P["spurious"].format(src="d") + ") "
     "SELECT CAST(\"timestamp\" AS DATE) AS day, task_name, count(*) AS attempts, "
@@ -199,7 +199,7 @@ FAILURES_PER_DAY_AND_TASK_SQL = (
     "(count(*) FILTER (WHERE lower(status) = 'failed')) / count(*) AS failure_rate FROM kept GROUP BY 1, 2"
 )
 
-# DuckDB reference: span and outcome of each run.
+# DuckDB equivalent: span and outcome of each run.
 RUN_SPANS_SQL = (
     "SELECT run_id, min(dag_name) AS dag_name, min(\"timestamp\") AS started_at, max(\"timestamp\") AS ended_at, "
     "(epoch_us(max(\"timestamp\")) - epoch_us(min(\"timestamp\"))) / 1000000.0 AS seconds, "
@@ -207,7 +207,7 @@ RUN_SPANS_SQL = (
     "count(DISTINCT stage_no) AS stages_seen FROM run_log GROUP BY run_id"
 )
 
-# DuckDB reference: five most frequent failure first lines per task.
+# DuckDB equivalent: five most frequent failure first lines per task.
 TOP_FAILURE_LINES_SQL = (
     "WITH d AS (" + _P["distinct"] + "), f AS (SELECT task_name, "
     "regexp_replace(split_part(message, chr(10), 1), '[ \\r]+$', '') AS first_line FROM d "
@@ -216,7 +216,7 @@ TOP_FAILURE_LINES_SQL = (
     "row_number() OVER (PARTITION BY task_name ORDER BY n DESC, first_line ASC) AS rank FROM c) WHERE rank <= 5"
 )
 
-# DuckDB reference: daily rows written by cleaning with the 7-day mean.
+# DuckDB equivalent: daily rows written by cleaning with the 7-day mean.
 CLEANING_ROWS_TREND_SQL = (
     "WITH d AS (" + _P["distinct"] + "), g AS (SELECT CAST(\"timestamp\" AS DATE) AS day, "
     "CAST(sum(rows_written) AS BIGINT) AS rows_written FROM d WHERE task_name = 'clean_transactions' "

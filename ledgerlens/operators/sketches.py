@@ -71,13 +71,13 @@ def _clean_cte() -> str:
     return f"WITH clean AS ({CLEAN_ROWS_SQL}) "
 
 
-# DuckDB reference: exact distinct senders per UTC day and region (the sketch is exact at these sizes).
+# DuckDB equivalent: exact distinct senders per UTC day and region (the sketch is exact at these sizes).
 DISTINCT_SENDERS_PER_DAY_AND_REGION_SQL = _clean_cte() + (
     'SELECT CAST("timestamp" AS DATE) AS day, location_region, count(DISTINCT sending_address) AS senders '
     'FROM clean WHERE "timestamp" IS NOT NULL GROUP BY 1, 2'
 )
 
-# DuckDB reference: receivers with at least 1% of clean rows, exact counts.
+# DuckDB equivalent: receivers with at least 1% of clean rows, exact counts.
 RECEIVERS_WITH_ONE_PERCENT_SQL = _clean_cte() + (
     "SELECT receiving_address, count(*) AS n FROM clean GROUP BY 1 "
     "HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)"

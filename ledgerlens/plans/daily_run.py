@@ -165,5 +165,5 @@ def _outputs_sql() -> str:
     )
 
 
-# DuckDB reference: rows written to each output table of the daily run.
+# DuckDB equivalent: rows written to each output table of the daily run.
 DAILY_RUN_OUTPUT_ROWS_SQL = _outputs_sql()

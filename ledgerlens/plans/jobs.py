@@ -462,10 +462,10 @@ def _maintained_sql() -> dict[str, str]:
 
 _MAINTAINED_SQL = _maintained_sql()
 
-# DuckDB reference: the clean table with its UTC event date.
+# DuckDB equivalent: the clean table with its UTC event date.
 CLEAN_ROWS_WITH_EVENT_DATE_SQL = _MAINTAINED_SQL["by_day"]
 
-# DuckDB reference: the clean table plus new landed rows not already in it.
+# DuckDB equivalent: the clean table plus new landed rows not already in it.
 CLEAN_ROWS_MERGED_WITH_LANDED_SQL = _MAINTAINED_SQL["merge"]
 
 
@@ -697,39 +697,39 @@ def _single_operator_sql() -> dict[str, str]:
 
 _SINGLE = _single_operator_sql()
 
-# DuckDB reference: landed rows without any NULL.
+# DuckDB equivalent: landed rows without any NULL.
 COMPLETE_ROWS_SQL = _SINGLE["drop_incomplete"]
-# DuckDB reference: landed rows with a positive numeric amount.
+# DuckDB equivalent: landed rows with a positive numeric amount.
 POSITIVE_AMOUNT_ROWS_SQL = _SINGLE["keep_positive"]
-# DuckDB reference: landed rows with a numeric amount.
+# DuckDB equivalent: landed rows with a numeric amount.
 NUMERIC_AMOUNT_ROWS_SQL = _SINGLE["keep_numeric"]
-# DuckDB reference: distinct landed rows.
+# DuckDB equivalent: distinct landed rows.
 DISTINCT_ROWS_SQL = _SINGLE["deduplicate"]
-# DuckDB reference: every landed row typed.
+# DuckDB equivalent: every landed row typed.
 TYPED_ROWS_SQL = _SINGLE["conform_schema"]
-# DuckDB reference: amount texts with their numeric value.
+# DuckDB equivalent: amount texts with their numeric value.
 AMOUNT_VALUES_SQL = _SINGLE["parse_number"]
-# DuckDB reference: missing-value flags per landed row.
+# DuckDB equivalent: missing-value flags per landed row.
 MISSING_VALUE_FLAGS_SQL = _SINGLE["null_flag"]
-# DuckDB reference: the landed row count.
+# DuckDB equivalent: the landed row count.
 ROW_COUNT_SQL = _SINGLE["row_count"]
-# DuckDB reference: NULL cells over the landed table.
+# DuckDB equivalent: NULL cells over the landed table.
 NULL_CELL_COUNT_SQL = _SINGLE["null_total"]
-# DuckDB reference: repeated landed rows beyond the first copies.
+# DuckDB equivalent: repeated landed rows beyond the first copies.
 DUPLICATE_COUNT_SQL = _SINGLE["duplicate_count"]
-# DuckDB reference: invalid amounts by the corrected rule.
+# DuckDB equivalent: invalid amounts by the corrected rule.
 INVALID_COUNT_SQL = _SINGLE["invalid_count"]
-# DuckDB reference: mean risk per region, unordered.
+# DuckDB equivalent: mean risk per region, unordered.
 MEAN_RISK_PER_REGION_SQL = _SINGLE["group_mean"]
-# DuckDB reference: the latest clean timestamp.
+# DuckDB equivalent: the latest clean timestamp.
 LATEST_TIMESTAMP_SQL = _SINGLE["global_max"]
-# DuckDB reference: clean sales.
+# DuckDB equivalent: clean sales.
 CLEAN_SALES_SQL = _SINGLE["filter_type"]
-# DuckDB reference: clean rows as date, amount and receiver.
+# DuckDB equivalent: clean rows as date, amount and receiver.
 DATED_AMOUNTS_SQL = _SINGLE["project_alias"]
-# DuckDB reference: clean timestamps with their UTC dates.
+# DuckDB equivalent: clean timestamps with their UTC dates.
 TIMESTAMPS_WITH_DATES_SQL = _SINGLE["timestamp_to_date"]
-# DuckDB reference: the clean table as read back after two overwrites.
+# DuckDB equivalent: the clean table as read back after two overwrites.
 OVERWRITTEN_CLEAN_ROWS_SQL = _SINGLE["parquet_overwrite"]
-# DuckDB reference: the feed's 13 business columns.
+# DuckDB equivalent: the feed's 13 business columns.
 FEED_BUSINESS_COLUMNS_SQL = _SINGLE["read_declared_parquet"]

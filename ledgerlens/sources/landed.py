@@ -177,14 +177,14 @@ def _landed_sql() -> dict[str, str]:
 
 _SQL = _landed_sql()
 
-# DuckDB reference: landed lines parsed into transactions.
+# DuckDB equivalent: landed lines parsed into transactions.
 PARSED_LANDED_ROWS_SQL = _SQL["ingest"]
 
-# DuckDB reference: rejected landed lines with their reason.
+# DuckDB equivalent: rejected landed lines with their reason.
 REJECTED_LANDED_LINES_SQL = _SQL["quarantine"]
 
-# DuckDB reference: files whose header drifts from the declared layout.
+# DuckDB equivalent: files whose header drifts from the declared layout.
 DRIFTING_HEADERS_SQL = _SQL["drift"]
 
-# DuckDB reference: the scorecard per landed file.
+# DuckDB equivalent: the scorecard per landed file.
 SCORECARD_PER_FILE_SQL = _SQL["by_file"]

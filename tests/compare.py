@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results."""
+"""Comparison of Spark results with the results of equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
