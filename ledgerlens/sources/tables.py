@@ -128,17 +128,41 @@ class CommittedTable:
         return version
 
 
+BUCKETS_SETTING = "spark.ledgerlens.upsertBuckets"
+
+
+def upsert_buckets(spark: SparkSession, default: int = 16) -> int:
+    """Hash buckets for keyed upsert tables: the session setting, or ``default``.
+
+    Size it so one bucket holds a few GB; a micro-batch rewrites only the buckets it touches.
+    """
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
+
+
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _table_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The bucket count stored with the table; a new table records ``wanted``.
+
+    Keys must always hash to the same bucket, so an existing table keeps its count.
+    """
+    layout = f"{path}/_layout"
+    stored = _read_or_none(lambda: spark.read.parquet(layout))
+    if stored is not None:
+        return int(stored.first().buckets)
+    spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+    return wanted
+
+
 def upsert_by_key(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     key: str,
     pick: Callable[[DataFrame], DataFrame],
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, ``pick`` chooses the row to keep.
 
@@ -149,6 +173,7 @@ def upsert_by_key(
     replaces.
     """
     checkpoint_root(spark)
+    buckets = _table_buckets(spark, path, buckets or upsert_buckets(spark))
     columns = batch.columns
     incoming = pick(batch).withColumn("_bucket", bucket_of(key, buckets))
     stored = _read_or_none(lambda: spark.read.parquet(path))
