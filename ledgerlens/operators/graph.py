@@ -12,7 +12,7 @@ long chains and never gather a node's neighbours into one list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
@@ -79,58 +79,102 @@ def address_rank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_rounds: int = 500,
+    by: tuple[str, Column] | None = None,
 ) -> DataFrame:
     """PageRank of addresses over amount-weighted money flows; dangling rank is spread over all nodes.
 
-    Iterates until the summed absolute change of ranks falls below ``tolerance``
-    (the remaining error is then below tolerance * damping / (1 - damping)).
-    Each round's ranks are checkpointed: a round reads the previous ranks twice,
-    so without cutting lineage the plan would double every round.
+    With ``by`` (an output name and an expression, such as a calendar month),
+    one independent graph per group value is ranked, all groups in the same
+    rounds. Iterates until every group's summed absolute change falls below
+    ``tolerance`` (the remaining error is then below tolerance * damping /
+    (1 - damping)).
+
+    Edges stay hash-partitioned by (group, source) and ranks by (group, node)
+    across rounds, so a round shuffles only the summed inflow per node. Each
+    round's ranks are checkpointed, which cuts lineage and keeps that
+    partitioning. The per-group dangling mass and size (one value per group)
+    travel as literals.
     """
     spark = clean.sparkSession
     checkpoint_root(spark)
-    weights = clean.groupBy(F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst")).agg(
-        F.sum("amount").alias("w")
+    name, expr = by if by else ("_graph", F.lit(0))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flows = clean.select(
+        expr.alias(name),
+        F.col("sending_address").alias("src"),
+        F.col("receiving_address").alias("dst"),
+        "amount",
     )
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("_out"))
-    edges = weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
+    weights = flows.groupBy(name, "src", "dst").agg(F.sum("amount").alias("w"))
+    out_weight = weights.groupBy(name, "src").agg(F.sum("w").alias("_out"))
+    edges = (
+        weights.join(out_weight, [name, "src"])
+        .select(name, "src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+        .repartition(parts, name, "src")
+        .checkpoint()
+    )
+    senders = out_weight.select(name, F.col("src").alias("node"), F.lit(True).alias("has_out"))
     nodes = (
-        weights.select(F.col("src").alias("node"))
-        .unionByName(weights.select(F.col("dst").alias("node")))
+        weights.select(name, F.col("src").alias("node"))
+        .unionByName(weights.select(name, F.col("dst").alias("node")))
         .distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .join(senders, [name, "node"], "left")
+        .select(name, "node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    )
+    sizes = {r[0]: r[1] for r in nodes.groupBy(name).count().collect()}
+    out_key = [name] if by else []
+    if not sizes:
+        return nodes.select(*out_key, F.col("node").alias("address"), F.lit(0.0).alias("rank"))
+
+    def per_group(values: dict) -> Column:
+        pairs = [item for key, value in values.items() for item in (F.lit(key), F.lit(float(value)))]
+        return F.element_at(F.create_map(*pairs), F.col(name))
+
+    size = per_group(sizes)
+    ranks = (
+        nodes.select(name, "node", "has_out", (F.lit(1.0) / size).alias("rank"))
+        .repartition(parts, name, "node")
         .checkpoint()
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("address"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.select(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
+    dangling = {r[0]: r[1] for r in ranks.groupBy(name).agg(
+        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
+    ).collect()}
     for _ in range(max_rounds):
+        spread = {g: ((1.0 - damping) + damping * dangling.get(g, 0.0)) / sizes[g] for g in sizes}
         flow = (
-            edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
+            edges.join(ranks.select(name, F.col("node").alias("src"), "rank"), [name, "src"])
+            .groupBy(name, F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        spread = base + damping * dangling / n
-        nxt = ranks.join(flow, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(spread) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
+        nxt = (
+            ranks.join(flow, [name, "node"], "left")
+            .select(
+                name,
+                "node",
+                "has_out",
+                (per_group(spread) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("_old"),
+            )
+            .checkpoint()
         )
-        nxt = nxt.checkpoint()
-        summary = nxt.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
+        summary = nxt.groupBy(name).agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("_change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("_dangling"),
+        ).collect()
+        dangling = {r[0]: r[2] for r in summary}
         ranks = nxt.drop("_old")
-        dangling = summary.dangling
-        if summary.delta < tolerance:
+        if max(r[1] for r in summary) < tolerance:
             break
-    return ranks.select(F.col("node").alias("address"), "rank")
+    return ranks.select(*out_key, F.col("node").alias("address"), "rank")
+
+
+def address_rank_by_month(clean: DataFrame, **options) -> DataFrame:
+    """PageRank of each calendar month's money-flow graph, months by UTC event time."""
+    from ledgerlens.functions.parsing import utc_date
+
+    dated = clean.where(F.col("timestamp").isNotNull())
+    month = F.trunc(utc_date("timestamp"), "month")
+    return address_rank(dated, by=("month", month), **options)
 
 
 def _components_sql() -> str:

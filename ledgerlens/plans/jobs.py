@@ -505,6 +505,11 @@ def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.address_rank(clean_table(spark, data_dir))
 
 
+def address_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of each UTC calendar month's money-flow graph."""
+    return graph.address_rank_by_month(clean_table(spark, data_dir))
+
+
 # Models
 
 

@@ -132,3 +132,41 @@ def test_auc_matches_pairwise_count(spark):
     neg = [s for s, y in rows if y == 0.0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert math.isclose(models.roc_auc(df), want, rel_tol=1e-12)
+
+
+def _power_iteration(edges):
+    weights = {}
+    for s, r, a in edges:
+        weights[(s, r)] = weights.get((s, r), 0.0) + a
+    nodes = sorted({n for pair in weights for n in pair})
+    index = {n: i for i, n in enumerate(nodes)}
+    out = [0.0] * len(nodes)
+    for (s, _), w in weights.items():
+        out[index[s]] += w
+    n = len(nodes)
+    rank = [1.0 / n] * n
+    for _ in range(300):
+        dangling = sum(rank[i] for i in range(n) if out[i] == 0)
+        nxt = [0.15 / n + 0.85 * dangling / n] * n
+        for (s, r), w in weights.items():
+            nxt[index[r]] += 0.85 * rank[index[s]] * w / out[index[s]]
+        rank = nxt
+    return {node: rank[i] for node, i in index.items()}
+
+
+def test_monthly_pagerank_matches_power_iteration(spark, small_dir):
+    clean = jobs.clean_table(spark, small_dir).where(F.col("timestamp").isNotNull())
+    by_month = {}
+    for r in clean.select("timestamp", "sending_address", "receiving_address", "amount").collect():
+        month = r.timestamp.replace(day=1).date()
+        by_month.setdefault(month, []).append((r.sending_address, r.receiving_address, r.amount))
+    got = {}
+    for r in graph.address_rank_by_month(clean).collect():
+        got.setdefault(r.month, {})[r.address] = r.rank
+    assert set(got) == set(by_month)
+    for month, edges in by_month.items():
+        want = _power_iteration(edges)
+        assert set(got[month]) == set(want)
+        assert math.isclose(sum(got[month].values()), 1.0, rel_tol=1e-9)
+        for node, value in want.items():
+            assert math.isclose(got[month][node], value, rel_tol=1e-6, abs_tol=1e-9)
