@@ -113,10 +113,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     core. Large inputs already have enough splits and are returned unchanged,
     so no shuffle is added at scale.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def sample_rows(df: DataFrame, n: int = 20) -> DataFrame:
