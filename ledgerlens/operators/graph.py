@@ -98,7 +98,6 @@ def address_rank(
     spark = clean.sparkSession
     checkpoint_root(spark)
     name, expr = by if by else ("_graph", F.lit(0))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     flows = clean.select(
         expr.alias(name),
         F.col("sending_address").alias("src"),
@@ -110,7 +109,7 @@ def address_rank(
     edges = (
         weights.join(out_weight, [name, "src"])
         .select(name, "src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .repartition(parts, name, "src")
+        .repartition(name, "src")
         .checkpoint()
     )
     senders = out_weight.select(name, F.col("src").alias("node"), F.lit(True).alias("has_out"))
@@ -133,7 +132,7 @@ def address_rank(
     size = per_group(sizes)
     ranks = (
         nodes.select(name, "node", "has_out", (F.lit(1.0) / size).alias("rank"))
-        .repartition(parts, name, "node")
+        .repartition(name, "node")
         .checkpoint()
     )
     dangling = {r[0]: r[1] for r in ranks.groupBy(name).agg(
