@@ -83,3 +83,12 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     path = new_folder(df, purpose)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Documents that have a label, at most ``most`` of them, the same ones in every run.
+
+    The bound makes the labels safe to broadcast, so the documents are not shuffled.
+    """
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id")
