@@ -49,12 +49,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
 def _draw(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Also draws the first documents of each source, by key, that fit its ``budget`` together."""
     rows = rows.join(budgets, "turn").withColumn("offer", F.when(~F.col("drawn") & (F.col("size") <= F.col("budget")), F.col("size")))
-    earlier = Window.partitionBy("turn").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("turn", "range").agg(F.sum("offer").alias("offered"))
-    starts = starts.select("turn", "range", F.coalesce(F.sum("offered").over(earlier), F.lit(0)).alias("before"))
-    so_far = Window.partitionBy("turn", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    # One column names the source and key range: a source's rows must not meet in one task.
+    earlier = Window.partitionBy("turn").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("turn", "cell").agg(F.sum("offer").alias("offered"))
+    starts = starts.select("cell", F.coalesce(F.sum("offered").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("cell").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     fits = F.col("before") + F.sum("offer").over(so_far) <= F.col("budget")
-    rows = rows.join(starts, ["turn", "range"]).withColumn("fits", F.col("offer").isNotNull() & F.coalesce(fits, F.lit(False)))
+    rows = rows.join(starts, "cell").withColumn("fits", F.col("offer").isNotNull() & F.coalesce(fits, F.lit(False)))
     return rows.withColumn("drawn", F.col("drawn") | F.col("fits")).drop("budget", "offer", "before", "fits")
 
 
@@ -100,7 +101,8 @@ def plan_mix(
 
     budget = F.col("target") - F.col("whole") * F.col("source_size")
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("source", "of_source")
-    rows = rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)).withColumn("drawn", F.lit(False))
+    key_range = F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1))
+    rows = rows.withColumn("cell", F.col("turn").cast("long") * KEY_RANGES + key_range).withColumn("drawn", F.lit(False))
     budgets = plan.select("turn", budget.alias("budget"))
     for _ in range(passes):
         rows = stored(_draw(rows, budgets), "mix-pass")
