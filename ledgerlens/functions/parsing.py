@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # A number: optional sign, digits with an optional point and fraction, and an
 # optional exponent. NaN, none, n/a and thousands separators are not numbers.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Integer text, for counts such as login_frequency.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The three accepted ways of writing an instant.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-EPOCH_PATTERN = r"^[0-9]+$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+EPOCH_PATTERN = r"^[0-9]+\z"
 # Epoch seconds of 9999-12-31 23:59:59 UTC, the last instant Spark can hold.
 MAX_EPOCH_SECONDS = 253402300799
 

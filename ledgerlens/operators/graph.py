@@ -164,6 +164,8 @@ def address_rank(
         ranks = nxt.drop("_old")
         if max(r[1] for r in summary) < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     return ranks.select(*out_key, F.col("node").alias("address"), "rank")
 
 

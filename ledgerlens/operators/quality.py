@@ -61,6 +61,12 @@ def scorecard(
     return scorecard_of_counts(distinct_rows, key_names, amount, formula)
 
 
+def row_totals(raw: DataFrame) -> DataFrame:
+    """The scorecard figures that need no grouping: rows, NULL cells and invalid amounts."""
+    totals = scorecard_of_counts(raw.select(*RAW_COLUMNS, F.lit(1).alias("copies")), [], "amount", "corrected")
+    return totals.select("total_records", "null_counts", "invalid_count")
+
+
 def scorecard_of_counts(
     counted: DataFrame,
     key_names: list[str] | None = None,

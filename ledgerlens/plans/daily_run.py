@@ -78,7 +78,7 @@ class StageAudit:
         try:
             rows = step()
         except Exception as err:
-            self.log(stage_no, task_name, "failed", f"{type(err).__name__}: {err}"[:4000], None)
+            self.log(stage_no, task_name, "failed", f"{type(err).__name__}: {err}", None)
             raise
         self.log(stage_no, task_name, "success", None, rows)
         return rows

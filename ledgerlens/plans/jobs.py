@@ -319,7 +319,7 @@ def rows_written_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.spread(spark.read.parquet(table_path(data_dir, "csv_lines")).select("file_name", "line_no", "line"))
+    return spark.read.parquet(table_path(data_dir, "csv_lines")).select("file_name", "line_no", "line")
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,12 +600,12 @@ def null_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows, copies included, as one row."""
-    return quality.scorecard(raw_table(spark, data_dir)).select("total_records")
+    return quality.row_totals(raw_table(spark, data_dir)).select("total_records")
 
 
 def null_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL cells over all landed columns, as one row."""
-    return quality.scorecard(raw_table(spark, data_dir)).select("null_counts")
+    return quality.row_totals(raw_table(spark, data_dir)).select("null_counts")
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,7 +615,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative amounts plus non-numeric amount texts, as one row."""
-    return quality.scorecard(raw_table(spark, data_dir)).select("invalid_count")
+    return quality.row_totals(raw_table(spark, data_dir)).select("invalid_count")
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ earlier rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,44 @@ from pyspark.sql import types as T
 from ledgerlens.schema import RAW_COLUMNS, TRANSACTION_SCHEMA
 
 
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The paths of the files behind each header line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+        "value",
+    )
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():
+        files.setdefault(row.header, []).append(unquote(row.file))
+    return files
+
+
 def read_csv(spark: SparkSession, path: str | list[str], infer: bool = False) -> DataFrame:
-    """Comma-separated files with a header.
+    """Comma-separated files, each read by its own header line and joined by column name.
 
-    With ``infer=False`` every column is text, so tokens such as ``172.10`` keep
-    their spelling; with ``infer=True`` Spark guesses the types with an extra pass.
+    Names are compared in lower case, without a byte-order mark or blanks
+    around them; a file without some column has NULL there. With ``infer=False``
+    every column is text, so tokens such as ``172.10`` keep their spelling; with
+    ``infer=True`` Spark guesses the types with an extra pass, and a column
+    whose type differs between headers stays text.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if infer:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("inferSchema", infer)
+    parts = []
+    for _, files in sorted(_files_by_header(spark, path).items()):
+        part = reader.csv(sorted(files))
+        parts.append(part.toDF(*[name.lstrip("\ufeff").strip().lower() for name in part.columns]))
+    if not parts:
+        return reader.csv(path)
+    types: dict[str, set[str]] = {}
+    for part in parts:
+        for name, kind in part.dtypes:
+            types.setdefault(name, set()).add(kind)
+    whole = None
+    for part in parts:
+        part = part.select(*[F.col(f"`{n}`").cast("string" if len(types[n]) > 1 else k).alias(n) for n, k in part.dtypes])
+        whole = part if whole is None else whole.unionByName(part, allowMissingColumns=True)
+    return whole
 
 
 def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -105,23 +134,6 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer splits than it has cores.
-
-    Small or unsplittable inputs (one Parquet row group, one gzip file) are read
-    by a single task; spreading them first lets CPU-heavy parsing use every
-    core. Large inputs already have enough splits and are returned unchanged,
-    so no shuffle is added at scale.
-    """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    return df if current >= target else df.repartition(target)
-
-
 def sample_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """At most ``n`` rows of the table, unchanged; which rows is not fixed."""
     return df.limit(n)

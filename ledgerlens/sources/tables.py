@@ -51,8 +51,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def _read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
     try:
         return reader()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Only a table that is not there yet, or has no files yet, counts as absent.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 @dataclass
