@@ -51,7 +51,7 @@ def _draw(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     rows = rows.join(budgets, "turn").withColumn("offer", F.when(~F.col("drawn") & (F.col("size") <= F.col("budget")), F.col("size")))
     # One column names the source and key range: a source's rows must not meet in one task.
     earlier = Window.partitionBy("turn").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("turn", "cell").agg(F.sum("offer").alias("offered"))
+    starts = rows.groupBy("cell").agg(F.max("turn").alias("turn"), F.sum("offer").alias("offered"))
     starts = starts.select("cell", F.coalesce(F.sum("offered").over(earlier), F.lit(0)).alias("before"))
     so_far = Window.partitionBy("cell").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     fits = F.col("before") + F.sum("offer").over(so_far) <= F.col("budget")
@@ -107,7 +107,7 @@ def plan_mix(
     for _ in range(passes):
         rows = stored(_draw(rows, budgets), "mix-pass")
         spent = F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))
-        budgets = rows.groupBy("turn").agg((F.max(budget) - spent).alias("budget"))
+        budgets = stored(rows.groupBy("turn").agg((F.max(budget) - spent).alias("budget")), "mix-budgets")
     times = F.col("whole") + F.col("drawn").cast("long")
     return rows.select("doc_id", "draw", "size", "source_size", "target", (times * F.col("size")).alias("taken"))
 
