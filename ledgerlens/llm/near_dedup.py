@@ -6,11 +6,15 @@ looks at the darts below a rank that depends on its total weight, and each
 coordinate keeps the earliest dart. The work grows with the number of shingles
 plus the number of coordinates, and not with their product.
 
-Texts that agree on a whole band of coordinates share a bucket. A bucket never
-yields all its pairs: in each round its members are compared with one leader,
-first with the one that has the fewest shingles (which lies closest to the
-others when copies differ by added text), then with a random one, and only
-where the two are not in one class yet. The comparison itself is exact.
+Texts that agree on a whole band of coordinates share a bucket. Its members are
+first compared with one leader at a time: with the one that has the fewest
+shingles (which lies closest to the others when copies differ by added text),
+then with a random one. This joins large groups of copies without their pairs.
+Members that are still in different classes are then compared with each other,
+so every pair that shares a bucket is settled. Sketches rule most of these pairs
+out without their texts: a sketch is a row of bits that each shingle flips one
+of, so two texts differ in at least as many shingles as their sketches in bits.
+The comparison itself is exact.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from ledgerlens.session import checkpoint_root
 
 WINDOW = 5
 SLICE_SHINGLES = 1 << 19
+SKETCH_LONGS = 16
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -79,14 +84,28 @@ def _band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return _mixed(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
+def _sketches(shingles: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of different shingles of each text, and its sketch."""
+    _, first = np.unique(_mixed(shingles + _mixed(owner.astype(np.uint64) + np.uint64(1))), return_index=True)
+    shingles, owner = _mixed(shingles[first]), owner[first]
+    sketches = np.zeros(n_texts * SKETCH_LONGS, np.uint64)
+    at = owner * SKETCH_LONGS + ((shingles >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
+    np.bitwise_xor.at(sketches, at, np.uint64(1) << (shingles & np.uint64(63)))
+    return np.bincount(owner, minlength=n_texts), sketches.view(np.int64)
+
+
 def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``copy``, ``n_words`` and the band ``keys`` of each row, from its word hashes."""
+    """``copy``, ``n_words``, ``n_shingles``, ``sketch`` and the band ``keys`` of each row, from its word hashes."""
+
+    def lists_of(parts: list[np.ndarray], n: int, size: int) -> pa.ListArray:
+        flat = np.concatenate(parts).reshape(-1) if parts else np.zeros(0, np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * size, pa.int32()), pa.array(flat))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("hashes")
             words, ends = lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())
-            keys, start = [], 0
+            keys, counts, sketches, start = [], [np.zeros(0, np.int64)], [], 0
             while start < len(lists):
                 base = ends[start - 1] if start else 0
                 stop = min(int(np.searchsorted(ends, base + SLICE_SHINGLES)) + 1, len(lists))
@@ -104,13 +123,16 @@ def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
                     inside[first[i]] = True
                     rolled[first[i]] = np.bitwise_xor.reduce(_mixed(part[first[i] : upto[i]] + np.arange(upto[i] - first[i], dtype=np.uint64)))
                 weights = np.ones(int(inside.sum()), np.int64)
+                n_shingles, sketch = _sketches(rolled[inside], owner[inside], stop - start)
+                counts.append(n_shingles)
+                sketches.append(sketch)
                 keys.append(_band_keys(dart_signatures(rolled[inside], weights, owner[inside], stop - start, bands * rows), bands))
                 start = stop
-            flat = np.concatenate(keys).reshape(-1) if keys else np.zeros(0, np.int64)
-            listed = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * bands, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["hashes"]).columns, listed], [*batch.schema.names[:-1], "keys"])
+            made = [pa.array(np.concatenate(counts), pa.int32()), lists_of(sketches, len(lists), SKETCH_LONGS), lists_of(keys, len(lists), bands)]
+            names = [*batch.schema.names[:-1], "n_shingles", "sketch", "keys"]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["hashes"]).columns, *made], names)
 
-    return texts.mapInArrow(sign, "copy string, doc_id long, n_words int, keys array<bigint>")
+    return texts.mapInArrow(sign, "copy string, doc_id long, n_words int, n_shingles int, sketch array<bigint>, keys array<bigint>")
 
 
 def _classes(links: DataFrame, old: DataFrame | None) -> DataFrame:
@@ -155,7 +177,7 @@ def near_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows
     copies = named.withColumn("copy", F.md5(F.array_join(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), " ")))
     worded = copies.select("copy", "doc_id", hashes.alias("hashes"))
     signed = _signed(worded.select("copy", "doc_id", F.size("hashes").alias("n_words"), "hashes"), bands, rows)
-    signed = stored(signed.where("n_words > 0").groupBy("copy").agg(F.max_by(F.struct("n_words", "keys"), F.col("doc_id")).alias("of"), F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows")), "near-signatures")
+    signed = stored(signed.where("n_words > 0").groupBy("copy").agg(F.max_by(F.struct("n_words", "n_shingles", "sketch", "keys"), F.col("doc_id")).alias("of"), F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows")), "near-signatures")
     members = signed.select("copy", "of.n_words", F.explode("of.keys").alias("key"))
 
     leaders = members.groupBy("key").agg(
@@ -164,9 +186,9 @@ def near_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows
         F.count(F.lit(1)).alias("n"),
     )
     leaders = stored(leaders.where("n > 1"), "near-leaders")
-    pairs = stored(members.join(leaders, "key").select("copy", "shortest", "random").distinct(), "near-pairs")
+    met = stored(members.join(leaders, "key").select("key", "copy", "shortest", "random", "n"), "near-met")
     # One row of the table carries each text that takes part.
-    involved = pairs.select("copy").unionByName(pairs.select(F.col("shortest").alias("copy"))).distinct()
+    involved = met.select("copy").distinct()
     carriers = involved.join(signed.select("copy", "doc_id"), "copy").withColumnsRenamed({"copy": "of_copy", "doc_id": "of_doc"})
     carried = (F.col("copy") == F.col("of_copy")) & F.col("doc_id").eqNullSafe(F.col("of_doc"))
     texts = copies.select("copy", "doc_id", text.alias("text")).join(carriers, carried).select("copy", "text")
@@ -174,12 +196,15 @@ def near_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows
 
     classes = None
     for leader in ("shortest", "random"):
-        asked = pairs.select("copy", F.col(leader).alias("leader")).where("copy != leader").distinct()
+        asked = met.select("copy", F.col(leader).alias("leader")).where("copy != leader").distinct()
         if classes is not None:
             mine, theirs = classes.withColumnRenamed("class", "mine"), classes.toDF("leader", "theirs")
             apart = ~F.coalesce(F.col("mine") == F.col("theirs"), F.lit(False))
             asked = asked.join(mine, "copy", "left").join(theirs, "leader", "left").where(apart).select("copy", "leader")
         classes = _classes(_similar(asked, texts, similarity), classes)
+    asked = stored(_unsettled(met, classes, signed.select("copy", "of.n_shingles", "of.sketch"), similarity), "near-pairs")
+    if not asked.isEmpty():
+        classes = _classes(_similar(asked, texts, similarity), classes)
 
     of_text = signed.join(classes, "copy", "left").select("copy", "doc_id", "n_rows", F.coalesce("class", "copy").alias("class"))
     of_text = stored(of_text, "near-texts")
@@ -196,6 +221,27 @@ def near_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows
     )
 
 
+def _unsettled(met: DataFrame, classes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that share a bucket, are in different classes and may be similar by their sketches."""
+    # Leaders have been compared with all members of their buckets.
+    rest = met.where("n > 2 AND copy != shortest AND copy != random")
+    rest = rest.join(classes, "copy", "left").join(classes.toDF("shortest", "of_shortest"), "shortest", "left")
+    rest = rest.select("key", "copy", F.coalesce("class", "copy").alias("class"), F.coalesce("of_shortest", "shortest").alias("main"))
+    rest = stored(rest.withColumn("stray", F.col("class") != F.col("main")).drop("main"), "near-rest")
+    # Of each pair in different classes, one at least is outside the class of the shortest text.
+    strays = rest.where("stray").drop("stray")
+    others = rest.join(strays.select("key").distinct(), "key", "left_semi")
+    mine = strays.join(sketches, "copy").select("key", "copy", "class", "n_shingles", "sketch")
+    theirs = others.join(sketches, "copy").select("key", "copy", "class", "n_shingles", "sketch", "stray")
+    theirs = theirs.toDF("key", "leader", "of_leader", "n_theirs", "their_sketch", "stray")
+    bits = sum((F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("their_sketch", i))) for i in range(SKETCH_LONGS)), F.lit(0))
+    most = (F.col("n_shingles") + F.col("n_theirs")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    may_be = (F.abs(F.col("n_shingles") - F.col("n_theirs")) <= most) & (bits <= most)
+    once = ~F.col("stray") | (F.col("copy") < F.col("leader"))
+    pairs = mine.join(theirs, (mine.key == theirs.key) & once & may_be & (F.col("class") != F.col("of_leader")))
+    return pairs.select("copy", "leader").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingles have at least this Jaccard similarity."""
     other = texts.toDF("leader", "other")

@@ -17,6 +17,18 @@ def test_classes_of_near_copies(spark):
     assert all(keep[i] == (i, 1, True) for i in (42, 43, 44, 45, 48, 49))
 
 
+def test_near_copies_that_resemble_no_leader(spark):
+    # Texts of common clauses: with one coordinate to a band, most texts of a bucket are unlike each other.
+    rng = np.random.default_rng(3)
+    clauses = [" ".join(f"c{i}w{k}" for k in range(12)) for i in range(24)]
+    texts = []
+    for pair in range(100):
+        chosen = [clauses[i] for i in sorted(rng.choice(24, 12, replace=False))]
+        texts += [" ".join([*chosen, *(f"p{pair}w{k}" for k in range(30)), f"end{side}"]) for side in range(2)]
+    got = {r.doc_id: r.keep_id for r in near_classes(documents(spark, texts), bands=8, rows=1).collect()}
+    assert got == {i: i + i % 2 for i in range(1, 201)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(i, "a b c d e f", None, None, None, None) for i in (None, 7, 7, 3)]
     got = near_classes(spark.createDataFrame(rows, SCHEMA)).collect()
