@@ -177,7 +177,7 @@ def near_classes(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows
     copies = named.withColumn("copy", F.md5(F.array_join(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), " ")))
     worded = copies.select("copy", "doc_id", hashes.alias("hashes"))
     signed = _signed(worded.select("copy", "doc_id", F.size("hashes").alias("n_words"), "hashes"), bands, rows)
-    signed = stored(signed.where("n_words > 0").groupBy("copy").agg(F.max_by(F.struct("n_words", "n_shingles", "sketch", "keys"), F.col("doc_id")).alias("of"), F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows")), "near-signatures")
+    signed = stored(signed.where("n_words > 0").groupBy("copy").agg(F.any_value(F.struct("n_words", "n_shingles", "sketch", "keys")).alias("of"), F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows")), "near-signatures")
     members = signed.select("copy", "of.n_words", F.explode("of.keys").alias("key"))
 
     leaders = members.groupBy("key").agg(

@@ -36,6 +36,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_classes(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_near_copies_without_ids(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    rows = [(i, text, None, None, None, None) for i, text in ((None, base), (None, f"{base} x"), (5, f"{base} y"))]
+    got = near_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.keep_id, r.class_size, r.kept) for r in got) == [(0, 5, 3, False), (0, 5, 3, False), (5, 5, 3, True)]
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 300).astype(np.uint64)
