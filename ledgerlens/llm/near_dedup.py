@@ -5,6 +5,7 @@ coordinates, the same ones in every text; a heavier shingle throws more. A text
 looks at the darts below a rank that depends on its total weight, and each
 coordinate keeps the earliest dart. The work grows with the number of shingles
 plus the number of coordinates, and not with their product.
+Near-duplicates are measured as sets, so ``near_classes`` gives every shingle weight 1.
 
 Texts that agree on a whole band of coordinates share a bucket. Its members are
 first compared with one leader at a time: with the one that has the fewest
