@@ -23,10 +23,11 @@ WINDOW = 5
 
 # What each rule measures: it votes bad from the first value on, and good within the range that follows, if any.
 # Most rules know one kind of junk only, so they have no opinion on texts that are free of it.
+# Good texts repeat some lines and phrases too, so repetition counts against a text only when it is half of it.
 RULES = {
     "symbols_per_word": (0.2, None),
-    "repeated_word_share": (0.15, None),
-    "repeated_line_share": (0.3, None),
+    "repeated_word_share": (0.5, None),
+    "repeated_line_share": (0.5, None),
     "shouting": (0.5, None),
     "letters_per_word": (18.0, (2.5, 12.0)),
 }

@@ -38,6 +38,13 @@ def test_prose_stays_and_junk_goes(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(1, 301))
 
 
+def test_some_repetition_is_no_junk(spark):
+    prose = [PROSE.format(i, i * 7, i * 13) for i in range(300)]
+    lines = [f"{text}\nall rights reserved\nall rights reserved" for text in prose[:10]]
+    phrases = [" ".join([*(f"word{i}" for i in range(k, k + 50)), *["to be or not to"] * 2]) for k in range(10)]
+    assert all(r.kept for r in judge_quality(documents(spark, prose + lines + phrases)).collect())
+
+
 def test_trust_follows_agreement():
     # The first two rules condemn the same texts; the third condemns one text in two of either kind.
     patterns = {(0, 0, 0): 450, (0, 0, -1): 450, (-1, -1, 0): 50, (-1, -1, -1): 50}
