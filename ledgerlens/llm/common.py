@@ -74,14 +74,14 @@ def new_folder(df: DataFrame, purpose: str) -> str:
     return os.path.join(work_dir(df.sparkSession, "llm"), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_by: str, **options: str) -> DataFrame:
     """The rows, written to the shared checkpoint folder and read back from there.
 
     Cuts lineage, so that a lost executor costs a read and not a recomputation,
     and gives Spark the table's true size.
     """
     path = new_folder(df, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
