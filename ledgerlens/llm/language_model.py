@@ -11,7 +11,7 @@ blocks of bounded size, and each block gets the n-grams that occur in it:
 
 * every block sends its distinct n-grams with their counts to the tasks that
   add them up, each of which has a range of n-gram hashes;
-* these send back the total of an n-gram to the blocks that know only a part;
+* these send back how often other blocks have each n-gram;
 * each block builds the part of the automaton that its texts can reach.
 
 Probabilities are smoothed by Bayes' rule with a Dirichlet prior, which needs
@@ -36,8 +36,7 @@ from ledgerlens.llm.common import numbered, place, renamed, stored
 
 END = b" "  # no word, since words hold no blanks
 BLOCK_BYTES = 4_000_000
-# The lowest bits of an n-gram's hash hold its length.
-LENGTH_BITS = np.uint64(7)
+PART_WORDS = 500
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -59,36 +58,39 @@ def _mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 class Grams:
     """The distinct n-grams of one length in some texts."""
 
-    keys: np.ndarray  # sorted hashes
+    keys: np.ndarray  # their hashes, sorted
     at: np.ndarray  # where each occurs first
     number: np.ndarray  # for each place, the number of the n-gram that ends there; -1 if it would start in another text
     counts: np.ndarray  # how often each occurs in training texts
 
 
 class Texts:
-    """Texts as numbered words, each text with an end behind it, and their n-grams."""
+    """At least one text as numbered words, each text with an end behind it, and their n-grams."""
 
     def __init__(self, texts: list[str | None], training: np.ndarray, order: int) -> None:
         numbers: dict[bytes, int] = {}
-        self.words = []
+        words = []
         for text in texts:
             own = (text or "").encode().lower().split()
             own.append(END)
-            self.words.append([numbers.setdefault(word, len(numbers)) for word in own])
-        self.n_words = len(numbers)
-        lengths = np.array([len(own) for own in self.words], np.int64)
+            words.append(np.array([numbers.setdefault(word, len(numbers)) for word in own]))
+        self.codes, self.n_words = np.concatenate(words), len(numbers)
+        self.lengths = lengths = np.array([len(own) for own in words])
         self.starts = np.cumsum(lengths) - lengths
-        place_in_text = np.arange(lengths.sum()) - np.repeat(self.starts, lengths)
+        place_in_text = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
         weights = np.repeat(np.asarray(training, np.float64), lengths)
-        self.codes = np.concatenate([np.array(own, np.int64) for own in self.words]) if texts else np.zeros(0, np.int64)
         hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in numbers], np.uint64)
+        by_hash = np.argsort(hashes)
+        rank = np.empty_like(by_hash)
+        rank[by_hash] = np.arange(len(by_hash))
+        # Words are numbered as they appear, so each new maximum is a word's first place.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(self.codes), prepend=-1))
+        self.grams = [Grams(hashes[by_hash], first[by_hash], rank[self.codes], np.bincount(self.codes, weights, len(hashes))[by_hash])]
         word_hash = ends_here = hashes[self.codes]
-        self.grams: list[Grams] = []
-        for length in range(1, order + 1):
-            if length > 1:
-                ends_here = _mixed(np.roll(ends_here, 1), word_hash)
+        for length in range(2, order + 1):
+            ends_here = _mixed(np.roll(ends_here, 1), word_hash)
             inside = np.flatnonzero(place_in_text >= length - 1)
-            keys, at, which = np.unique((ends_here[inside] & ~LENGTH_BITS) | np.uint64(length), return_index=True, return_inverse=True)
+            keys, at, which = np.unique(ends_here[inside], return_index=True, return_inverse=True)
             number = np.full(len(ends_here), -1)
             number[inside] = which
             self.grams.append(Grams(keys, inside[at], number, np.bincount(which, weights[inside], len(keys))))
@@ -128,27 +130,54 @@ class BackoffAutomaton:
                 cost.append(np.log10(prior / (grams.counts[known] + prior)))
                 n_states += int(known.sum())
             states, shorter = own, grams
-        self._fail, self._cost = np.concatenate(fail).tolist(), np.concatenate(cost).tolist()
-        self._arcs = dict(zip(np.concatenate(keys).tolist(), zip(np.concatenate(targets).tolist(), np.concatenate(logs).tolist())))
-
-    def score(self, words: list[int]) -> float:
-        """The logarithm (base 10) of the probability of a text."""
-        arcs, fail, cost, n_words = self._arcs, self._fail, self._cost, self._n_words
-        state, total = 0, 0.0
-        for word in words:
-            while (arc := arcs.get(state * n_words + word)) is None:
-                total += cost[state]
-                state = fail[state]
-            state, log = arc
-            total += log
-        return total
-
-
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of each block behind each other."""
-    blocks = batch.column("block").to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-    yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]) if stop > start)
+        self._fail, self._cost = np.concatenate(fail), np.concatenate(cost)
+        by_key = np.argsort(keys := np.concatenate(keys))
+        self._arcs, self._targets, self._logs = keys[by_key], np.concatenate(targets)[by_key], np.concatenate(logs)[by_key]
+        self._memory = len(texts.grams) - 1
+
+    def read(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each state, the state after one more word, and the logarithm of that word's probability."""
+        states, logs, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(waiting):
+            keys = states[waiting] * self._n_words + words[waiting]
+            arcs = np.minimum(np.searchsorted(self._arcs, keys), len(self._arcs) - 1)
+            found = self._arcs[arcs] == keys
+            logs[waiting[found]] += self._logs[arcs[found]]
+            states[waiting[found]] = self._targets[arcs[found]]
+            waiting = waiting[~found]
+            logs[waiting] += self._cost[states[waiting]]
+            states[waiting] = self._fail[states[waiting]]
+        return states, logs
+
+    def score(self, texts: Texts) -> np.ndarray:
+        """The logarithm (base 10) of the probability of each text.
+
+        Reads all texts side by side, long ones in parts. A state depends on
+        the last few words only, so a part first reads those before it.
+        """
+        n_parts = -(-texts.lengths // PART_WORDS)
+        text = np.repeat(np.arange(len(n_parts)), n_parts)
+        first = texts.starts[text]
+        start = first + PART_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(n_parts) - n_parts, n_parts))
+        end = np.minimum(start + PART_WORDS, first + texts.lengths[text])
+        states, totals = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for step in range(-self._memory, PART_WORDS):
+            reading = np.flatnonzero((start + step >= first) & (start + step < end))
+            states[reading], logs = self.read(states[reading], texts.codes[start[reading] + step])
+            if step >= 0:
+                totals[reading] += logs
+        return np.bincount(text, totals)
+
+
+def _to_bytes(rows: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(pa.Table.from_batches(rows).combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = 2, prior: float = 5.0) -> DataFrame:
@@ -171,86 +200,80 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, prior: float
     rows = rows.toDF(*numbered(docs).columns, "training").withColumnRenamed(text, "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, seen = TaskContext.get().partitionId() << 32, 0
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+        block = lambda: pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int64()), "rows": pa.array([_to_bytes(parts)], pa.binary())})
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
-            before = seen + np.cumsum(sizes) - sizes
-            seen += int(sizes.sum())
-            yield batch.append_column("block", pa.array(first + before // BLOCK_BYTES, pa.int64()))
-
-    rows = stored(rows.mapInArrow(cut, rows.withColumn("block", F.lit(0).cast("long")).schema), "text-blocks", compression="zstd")
-    n_ranges = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+            upto = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+            start = 0
+            while start < len(batch):
+                stop = min(len(batch), int(np.searchsorted(upto, BLOCK_BYTES)) + 1)
+                parts.append(batch.slice(start, stop - start))
+                size = int(upto[stop - 1])
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    number, parts, size, upto = number + 1, [], 0, upto - size
+                start = stop
+        if parts:
+            yield block()
+
+    blocks = stored(rows.mapInArrow(cut, "block long, rows binary"), "text-blocks")
+    n_ranges = blocks.count() or 1
+
+    def texts_of(data: bytes) -> tuple[pa.Table, Texts]:
+        block = _from_bytes(data)
+        return block.drop_columns(["text", "training"]), Texts(block["text"].to_pylist(), block["training"].to_numpy(), order)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (run for batch in batches for run in _runs(batch)):
-            texts = Texts(run.column("text").to_pylist(), run.column("training").to_numpy(zero_copy_only=False), order)
-            keys = np.concatenate([grams.keys for grams in texts.grams])
-            by_key = np.argsort(keys)
-            keys, counts = keys[by_key], np.concatenate([grams.counts for grams in texts.grams])[by_key].astype(np.uint64)
-            ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
-            found, starts = np.unique(ranges, return_index=True)
-            parts = list(zip(starts, [*starts[1:], len(keys)]))
-            yield pa.RecordBatch.from_pydict({
-                "range": pa.array(found.astype(np.int64)),
-                "block": pa.array([run.column("block")[0].as_py()] * len(parts), pa.int64()),
-                "keys": pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                "counts": pa.array([packed(counts[a:b]) for a, b in parts], pa.binary()),
-            })
+        for number, data in ((n.as_py(), data.as_py()) for batch in batches for n, data in zip(*batch.columns)):
+            for length, grams in enumerate(texts_of(data)[1].grams):
+                ranges = ((grams.keys >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+                found, starts = np.unique(ranges, return_index=True)
+                parts = list(zip(starts, [*starts[1:], len(grams.keys)]))
+                yield pa.RecordBatch.from_pydict({
+                    "range": pa.array(found.astype(np.int64) + length * n_ranges),
+                    "block": pa.array([number] * len(parts), pa.int64()),
+                    "keys": pa.array([packed(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                    "counts": pa.array([packed(grams.counts[a:b]) for a, b in parts], pa.binary()),
+                })
 
     def add_up(asked: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(part), dtype=np.uint64) for part in asked["keys"].to_pylist()]
-        counts = [unpacked(part) for part in asked["counts"].to_pylist()]
+        counts = np.concatenate([unpacked(part) for part in asked["counts"].to_pylist()])
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, np.concatenate(counts)).astype(np.uint64)
-        is_word = (distinct & LENGTH_BITS) == 1
-        answers = {"block": [None], "keys": [None], "counts": [None]}
-        for block, own_keys, own in zip(asked["block"].to_pylist(), keys, counts):
-            total, which = totals[which[: len(own)]], which[len(own) :]
-            more = total != own
-            if more.any():
-                answers["block"].append(block)
-                answers["keys"].append(packed(np.diff(own_keys[more], prepend=np.uint64(0))))
-                answers["counts"].append(packed(total[more]))
-        size = len(answers["block"]) - 1
-        return pa.table({
-            "block": pa.array(answers["block"], pa.int64()),
-            "keys": pa.array(answers["keys"], pa.binary()),
-            "counts": pa.array(answers["counts"], pa.binary()),
-            "n_tokens": pa.array([int(totals[is_word].sum())] + [0] * size, pa.int64()),
-            "n_words": pa.array([int((totals[is_word] > 0).sum())] + [0] * size, pa.int64()),
-        })
-
-    asked = rows.select("block", "text", "training").mapInArrow(ask, "range long, block long, keys binary, counts binary")
-    answers = asked.groupBy("range").applyInArrow(add_up, "block long, keys binary, counts binary, n_tokens long, n_words long")
+        totals = np.bincount(which, counts)
+        others = np.split(totals[which] - counts, np.cumsum([len(part) for part in keys])[:-1])
+        are_words = asked["range"][0].as_py() < n_ranges
+        first_only = lambda value: pa.array([int(value) * are_words] + [0] * (len(keys) - 1), pa.int64())
+        added = [pa.array([packed(part) for part in others], pa.binary()), first_only(totals.sum()), first_only((totals > 0).sum())]
+        return pa.table([asked["range"], asked["block"], *added], names=["range", "block", "others", "n_tokens", "n_words"])
+
+    asked = blocks.mapInArrow(ask, "range long, block long, keys binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(add_up, "range long, block long, others binary, n_tokens long, n_words long")
     answers = stored(answers, "ngram-counts")
     size = answers.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("n_words"), F.lit(0)).alias("words")).first()
     n_tokens, n_words = size.tokens, size.words
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = Texts(block["text"].to_pylist(), block["training"].to_numpy(), order)
-        if len(answers):
-            keys = np.concatenate([np.cumsum(unpacked(part), dtype=np.uint64) for part in answers["keys"].to_pylist()])
-            keys, first = np.unique(keys, return_index=True)
-            totals = np.concatenate([unpacked(part) for part in answers["counts"].to_pylist()])[first]
-            for grams in texts.grams:
-                spot = np.minimum(np.searchsorted(keys, grams.keys), len(keys) - 1)
-                # An n-gram without an answer occurs in no other block.
-                grams.counts = np.where(keys[spot] == grams.keys, totals[spot], grams.counts).astype(np.float64)
+        kept, texts = texts_of(block["rows"][0].as_py())
+        # In the order in which the block has asked: by length, then by hash.
+        others = np.concatenate([unpacked(part) for part in answers.sort_by("range")["others"].to_pylist()])
+        for grams in texts.grams:
+            grams.counts = grams.counts + others[: len(grams.keys)]
+            others = others[len(grams.keys) :]
         model = BackoffAutomaton(texts, n_tokens, n_words, prior)
         added = {
-            "n_tokens": pa.array([len(words) for words in texts.words], pa.int64()),
+            "n_tokens": pa.array(texts.lengths, pa.int64()),
             "n_known": pa.array(np.add.reduceat(model.is_known.astype(np.int64), texts.starts)),
             "base_score": pa.array(np.add.reduceat(model.alone, texts.starts)),
-            "score": pa.array([model.score(words) for words in texts.words], pa.float64()),
+            "score": pa.array(model.score(texts)),
         }
-        kept = block.drop_columns(["text", "training", "block"])
         return pa.table([*kept.columns, *added.values()], names=[*kept.column_names, *added])
 
-    schema = rows.drop("text", "training", "block").schema
+    schema = rows.drop("text", "training").schema
     for name, kind in {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}.items():
         schema = schema.add(name, kind)
-    answers = answers.where("block IS NOT NULL").select("block", "keys", "counts")
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    answers = answers.select("range", "block", "others")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
     values = {name: F.col(name) for name in ("n_tokens", "n_known", "base_score", "score")}
     scored = scored.withColumn(text, F.lit(None).cast("string"))
     return renamed(scored, docs, train_tokens=F.lit(n_tokens).cast("long"), **values).drop("text")

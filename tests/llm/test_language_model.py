@@ -41,6 +41,7 @@ def brute_force(texts, training, order, prior):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_same_as_the_formula(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 60)
+    monkeypatch.setattr(language_model, "PART_WORDS", 4)
     docs = documents(spark, TEXTS).withColumnRenamed("gone", "score").repartition(3)
     got = score_texts(docs, F.col("doc_id") % 4 != 0, order=order, prior=2.0).orderBy("doc_id").collect()
     want = brute_force(TEXTS, [i % 4 != 0 for i in range(1, len(TEXTS) + 1)], order, 2.0)
