@@ -1,6 +1,6 @@
 import numpy as np
 
-from ledgerlens.llm.toxicity import fit_chain, judge_toxicity, predict
+from ledgerlens.llm.toxicity import fit_chain, fit_linear, judge_toxicity, predict
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -30,3 +30,22 @@ def test_later_categories_use_earlier_ones():
     chain = fit_chain(values, np.stack([first, first], axis=1))
     seen = np.hstack([values, predict(values, chain[0])[:, None]])
     assert chain[1][3] > 1 and ((predict(seen, chain[1]) > 0.5) == first).mean() > 0.85
+
+
+def test_words_with_combining_marks_count_whole(spark):
+    # Made-up labels: any text with one Hindi word is called toxic here.
+    texts = [f"{'हिन्दी' if i % 3 == 0 else 'शान्ति'} text number {i}" for i in range(90)]
+    labels = spark.createDataFrame([(i, int((i - 1) % 3 == 0)) for i in range(1, 91)], "doc_id long, toxic int")
+    got = judge_toxicity(documents(spark, texts), labels).collect()
+    assert [r.is_toxic for r in sorted(got, key=lambda r: r.doc_id)] == [i % 3 == 0 for i in range(90)]
+
+
+def test_newton_weights_have_no_slope_left():
+    numbers = np.random.default_rng(3)
+    values = numbers.random((2500, 4))
+    labels = (values @ [3.0, -2.0, 0.0, 1.0] + numbers.normal(size=2500) > 1).astype(float)
+    counts = np.arange(2500) % 5 != 0
+    weights = fit_linear(values, labels, counts)
+    rows = np.hstack([values, np.ones((2500, 1))])[counts]
+    slope = rows.T @ (labels[counts] - 1 / (1 + np.exp(-rows @ weights))) - weights
+    assert np.abs(slope).max() < 1e-6
