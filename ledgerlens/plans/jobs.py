@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlens import __version__
-from ledgerlens.operators import analytics, cleaning, feed, graph, models, quality, reports, runlog, sketches
+from ledgerlens.operators import analytics, cleaning, feed, graph, history, models, payments, quality, reports, runlog, sketches
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.session import work_dir
 from ledgerlens.schema import FEED_COLUMNS, TRANSACTION_SCHEMA
@@ -278,6 +278,16 @@ def risk_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.risk_percentile_rank(clean_table(spark, data_dir))
 
 
+def sender_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean transaction with what its sender had done before it."""
+    return payments.sender_history(clean_table(spark, data_dir))
+
+
+def forwarded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that the receiver passes on almost in full within a day."""
+    return payments.forwarded_payments(clean_table(spark, data_dir))
+
+
 # Earlier runs, from the stage-attempt log
 
 
@@ -396,6 +406,16 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_keyed(spark, path, list(FEED_COLUMNS))
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each transaction that was ever current, with its period."""
+    return history.transaction_history(feed_table(spark, data_dir))
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales as known when the month closed, and as known now."""
+    return history.monthly_restatement(transaction_history(spark, data_dir))
+
+
 # Streaming over the feed
 
 
