@@ -152,7 +152,11 @@ def rejected_rows(raw: DataFrame, amount: str = "amount") -> DataFrame:
     Copies beyond the first are 'duplicate'; the first copy gets 'incomplete',
     'not_numeric' or 'not_positive', or is kept and not listed.
     """
-    counted = count_copies(raw.select(*RAW_COLUMNS))
+    return rejected_from_counts(count_copies(raw.select(*RAW_COLUMNS)), amount)
+
+
+def rejected_from_counts(counted: DataFrame, amount: str = "amount") -> DataFrame:
+    """The rejected rows from distinct raw rows with copy counts (see ``count_copies``)."""
     firsts = counted.select(*RAW_COLUMNS, first_copy_reason(amount).alias("reason")).where(
         F.col("reason").isNotNull()
     )

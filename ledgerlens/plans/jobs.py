@@ -13,11 +13,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import __version__
 from ledgerlens.operators import analytics, cleaning, feed, graph, history, models, payments, quality, reports, runlog, sketches
 from ledgerlens.plans import daily_run as pipeline
+from ledgerlens.plans.backfill import LandingBackfill
 from ledgerlens.session import work_dir
 from ledgerlens.schema import FEED_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources import io, landed, tables
@@ -28,26 +30,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _input_identity(data_dir: str) -> str:
-    """The input folder with the size and modification time of each table, where they can be read."""
-    parts = [os.path.abspath(data_dir), __version__]
-    for name in ("raw_txn", "txn_feed", "csv_lines", "run_log"):
-        try:
-            info = os.stat(table_path(data_dir, name))
-            parts.append(f"{name}:{info.st_size}:{info.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{name}:-")
-    return "|".join(parts)
+def state_dir(spark: SparkSession, job: str, data_dir: str, *names: str) -> str:
+    """A job's own folder for the tables it maintains, one per state of its input tables and library version.
 
-
-def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A job's own folder for the tables it maintains, one per input and library version.
-
-    Changed input files or changed rules get a fresh folder, so a maintained
-    table is never carried over from different input.
+    The files' paths, sizes and modification times, as Spark lists them on any
+    file system, tell changed input. Changed input or changed rules get a fresh
+    folder, so a maintained table is never carried over from different input.
     """
-    digest = hashlib.sha1(_input_identity(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, job, digest)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(data_dir, name) for name in names])
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return work_dir(spark, job, hashlib.sha1(f"{__version__}|{data_dir}|{state}".encode()).hexdigest()[:12])
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +52,22 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(raw_table(spark, data_dir))
 
 
+def daily_stages(spark: SparkSession, data_dir: str, **options: str) -> pipeline.DailyRun:
+    """The stages of the daily run on the landed transactions.
+
+    All jobs that run single stages on the same input share a folder, so reports find the clean table that an earlier job has written.
+    """
+    return pipeline.DailyRun(spark, lambda: raw_table(spark, data_dir), state_dir(spark, "daily_stages", data_dir, "raw_txn"), **options)
+
+
 # Cleaning and typing
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated, complete, positive-amount transactions in their declared types."""
-    return clean_table(spark, data_dir)
+    """Deduplicated, complete, positive-amount transactions in their declared types, as written to the clean table."""
+    stages = daily_stages(spark, data_dir)
+    stages.clean_transactions()
+    return stages.written_clean()
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +76,17 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row that cleaning removes, with the first reason, written as a quarantine table and read back."""
-    path = os.path.join(state_dir(spark, "rejected_rows", data_dir), "quarantine")
-    io.overwrite_parquet(cleaning.rejected_rows(raw_table(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """Every landed row that cleaning removes, with the first reason, as written beside the clean table."""
+    stages = daily_stages(spark, data_dir)
+    stages.clean_transactions()
+    return spark.read.parquet(stages.path("quarantine"))
+
+
+def quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a whole daily run rejects, with the run's id and the count per reason from its audit row."""
+    run = pipeline.DailyRun(spark, lambda: raw_table(spark, data_dir), work_dir(spark, "quarantine_table"))
+    run.run_all()
+    return run.quarantine()
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +103,10 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row scorecard of the landed table, invalid amounts by the corrected rule."""
-    return quality.quality_report(raw_table(spark, data_dir), formula="corrected")
+    """One-row scorecard of the landed table, invalid amounts by the corrected rule, as written."""
+    stages = daily_stages(spark, data_dir)
+    stages.quality_report()
+    return spark.read.parquet(stages.path("quality_report"))
 
 
 def quality_report_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +151,17 @@ def address_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean risk score per region over the clean transactions, highest first."""
-    return reports.region_risk(clean_table(spark, data_dir))
+    """Mean risk score per region over the written clean table, highest first, as written."""
+    stages = daily_stages(spark, data_dir)
+    stages.region_risk()
+    return spark.read.parquet(stages.path("region_risk")).orderBy(F.desc_nulls_last("avg_risk_score"), "location_region")
 
 
 def latest_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three largest sales at the latest instant of the clean transactions."""
-    return reports.latest_top_sales(clean_table(spark, data_dir), grain="instant")
+    """The three largest sales at the latest instant of the written clean table, as written."""
+    stages = daily_stages(spark, data_dir)
+    stages.latest_top_sales()
+    return spark.read.parquet(stages.path("latest_top_sales")).orderBy(F.desc("amount"), "receiving_address")
 
 
 def latest_day_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +179,7 @@ def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 20 landed rows, unchanged, proving the table is readable."""
-    return io.sample_rows(raw_table(spark, data_dir), 20)
+    return daily_stages(spark, data_dir).read_check(20)
 
 
 def read_declared_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +197,19 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_summary(spark, written)
 
 
+def daily_run_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run over the landed CSV files, bound by their headers; rows written per output table."""
+    _, written = pipeline.run_daily_lines(spark, csv_lines_table(spark, data_dir), work_dir(spark, "daily_run_csv"))
+    return pipeline.run_summary(spark, written)
+
+
+def landing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run of every landing date, each from its own files; one summary row per date."""
+    backfill = LandingBackfill(spark, state_dir(spark, "landing_backfill", data_dir, "csv_lines"))
+    backfill.run(csv_lines_table(spark, data_dir))
+    return backfill.summary()
+
+
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pipeline, then return the audit rows it appended for that run."""
     out = work_dir(spark, "stage_audit")
@@ -334,7 +362,7 @@ def csv_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV lines parsed by their headers into the 13 raw text columns; rejected lines go to a quarantine table."""
-    root = state_dir(spark, "csv_ingest", data_dir)
+    root = state_dir(spark, "csv_ingest", data_dir, "csv_lines")
     return landed.write_ingest(csv_lines_table(spark, data_dir), f"{root}/rows", f"{root}/quarantine")
 
 
@@ -361,7 +389,7 @@ def clean_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean transactions partitioned by UTC event date and read the table back."""
     from ledgerlens.functions.parsing import utc_date
 
-    path = os.path.join(state_dir(spark, "clean_by_day", data_dir), "table")
+    path = os.path.join(state_dir(spark, "clean_by_day", data_dir, "raw_txn"), "table")
     batch = clean_table(spark, data_dir).withColumn("event_date", utc_date("timestamp"))
     # Range partitioning keeps each task to a few dates (few files) and splits a busy date over several tasks.
     tables.write_partitions(batch.repartitionByRange("event_date", "timestamp"), path, ["event_date"])
@@ -379,7 +407,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = tables.CommittedTable(
         spark,
-        state_dir(spark, "incremental_clean_merge", data_dir),
+        state_dir(spark, "incremental_clean_merge", data_dir, "raw_txn", "csv_lines"),
         TRANSACTION_SCHEMA,
         day_of=lambda: utc_date("timestamp"),
     )
@@ -401,7 +429,7 @@ def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a table holding the current version of each transaction."""
-    path = os.path.join(state_dir(spark, "feed_upsert", data_dir), "current")
+    path = os.path.join(state_dir(spark, "feed_upsert", data_dir, "txn_feed"), "current")
     tables.upsert_by_key(spark, path, feed_table(spark, data_dir), "txn_id", feed.current_versions)
     return tables.read_keyed(spark, path, list(FEED_COLUMNS))
 
@@ -424,7 +452,7 @@ def _feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _maintained(spark: SparkSession, data_dir: str) -> feed_stream.FeedTables:
-    maintained = feed_stream.FeedTables(state_dir(spark, "feed_stream", data_dir))
+    maintained = feed_stream.FeedTables(state_dir(spark, "feed_stream", data_dir, "txn_feed"))
     feed_stream.maintain_feed_tables(_feed_source(spark, data_dir), maintained)
     return maintained
 
@@ -535,19 +563,19 @@ def address_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out clean transactions scored for a high or medium anomaly label."""
-    scored, _ = models.anomaly_classifier(clean_table(spark, data_dir), state_dir(spark, "anomaly_classifier", data_dir))
+    scored, _ = models.anomaly_classifier(clean_table(spark, data_dir), state_dir(spark, "anomaly_classifier", data_dir, "raw_txn"))
     return scored
 
 
 def risk_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transactions with a learned risk score filling missing or unparseable ones."""
-    filled, _ = models.risk_score_model(clean_table(spark, data_dir), state_dir(spark, "risk_score_model", data_dir))
+    filled, _ = models.risk_score_model(clean_table(spark, data_dir), state_dir(spark, "risk_score_model", data_dir, "raw_txn"))
     return filled
 
 
 def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders clustered by behaviour profile."""
-    return models.sender_clusters(clean_table(spark, data_dir), model_dir=state_dir(spark, "sender_clusters", data_dir))
+    return models.sender_clusters(clean_table(spark, data_dir), model_dir=state_dir(spark, "sender_clusters", data_dir, "raw_txn"))
 
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -608,8 +636,6 @@ def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed row, whether its amount and region are missing, and the amount kept only when present."""
-    from pyspark.sql import functions as F
-
     raw = raw_table(spark, data_dir)
     return raw.select(
         F.col("amount").isNull().alias("amount_missing"),
@@ -645,15 +671,11 @@ def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest clean timestamp as one row (NULL when there is none)."""
-    from pyspark.sql import functions as F
-
     return clean_table(spark, data_dir).agg(F.max("timestamp").alias("latest"))
 
 
 def filter_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose type is exactly 'sale'."""
-    from pyspark.sql import functions as F
-
     return clean_table(spark, data_dir).where(F.col("transaction_type") == "sale")
 
 
@@ -683,7 +705,7 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table twice into one folder and read it back: the rerun replaces the first write."""
-    path = os.path.join(state_dir(spark, "parquet_overwrite", data_dir), "clean")
+    path = os.path.join(state_dir(spark, "parquet_overwrite", data_dir, "raw_txn"), "clean")
     for _ in range(2):
         io.overwrite_parquet(clean_table(spark, data_dir), path)
     return io.read_declared_parquet(spark, path)

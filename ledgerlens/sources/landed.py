@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schema import RAW_COLUMNS
 
-# A comma with an even number of double quotes after it lies outside quotes.
-# Possessive quantifiers keep the look-ahead linear in the line length.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field after its comma: plain characters and quoted parts. A quoted part without an end runs to the end of the line.
+_FIELD = ',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _BOM = "﻿"
 DECLARED_HEADER = ",".join(RAW_COLUMNS)
 QUARANTINE_REASONS = ("blank", "header", "short", "long")
@@ -30,7 +29,7 @@ def _strip_cr(c: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line: unquoted, ``""`` unescaped, empty fields as NULL."""
-    raw = F.split(_strip_cr(line), _SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _strip_cr(line)), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -57,6 +56,15 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_whole_headers(lines: DataFrame) -> DataFrame:
+    """The lines, once it is known that every file's header has all 13 columns; else an error names some files."""
+    lacking = F.array_except(F.array(*[F.lit(c) for c in RAW_COLUMNS]), F.col("_names"))
+    bad = headers(lines).select("file_name", lacking.alias("lacking")).where(F.size("lacking") > 0).orderBy("file_name").limit(5).collect()
+    if bad:
+        raise ValueError("header lacks columns: " + "; ".join(f"{row.file_name} ({', '.join(row.lacking)})" for row in bad))
+    return lines
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Body lines with their split fields and the quarantine reason (NULL when accepted)."""
     body = lines.where(F.col("line_no") > 1).join(headers(lines), "file_name")

@@ -48,7 +48,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def _read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
+def read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
     try:
         return reader()
     except AnalysisException as error:
@@ -83,7 +83,7 @@ class CommittedTable:
         return f"{self.root}/data"
 
     def commits(self) -> DataFrame | None:
-        return _read_or_none(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path))
+        return read_or_none(lambda: self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path))
 
     def _committed(self) -> list:
         log = self.commits()
@@ -152,7 +152,7 @@ def _table_buckets(spark: SparkSession, path: str, wanted: int) -> int:
     Keys must always hash to the same bucket, so an existing table keeps its count.
     """
     layout = f"{path}/_layout"
-    stored = _read_or_none(lambda: spark.read.parquet(layout))
+    stored = read_or_none(lambda: spark.read.parquet(layout))
     if stored is not None:
         return int(stored.first().buckets)
     spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
@@ -179,7 +179,7 @@ def upsert_by_key(
     buckets = _table_buckets(spark, path, buckets or upsert_buckets(spark))
     columns = batch.columns
     incoming = pick(batch).withColumn("_bucket", bucket_of(key, buckets))
-    stored = _read_or_none(lambda: spark.read.parquet(path))
+    stored = read_or_none(lambda: spark.read.parquet(path))
     if stored is not None:
         touched = incoming.select("_bucket").distinct()
         existing = stored.join(touched, "_bucket", "left_semi").select(*columns, "_bucket")

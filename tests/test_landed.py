@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from ledgerlens.schema import RAW_COLUMNS
 from ledgerlens.sources import landed
@@ -69,3 +70,9 @@ def test_missing_column_fails_clearly(spark):
     with pytest.raises((Py4JJavaError, PySparkException)) as err:
         landed.ingest(df).collect()
     assert "header lacks column risk_score" in str(err.value)
+
+
+def test_line_cut_inside_its_last_quoted_field_keeps_all_fields(spark):
+    rows = [('a,"b,c",d', ["a", "b,c", "d"]), ('a,"b, ""c', ["a", '"b, ""c']), (",,", [None, None, None]), ("", [None]), ('"",x"y,z"w', [None, 'x"y,z"w'])]
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string").select("line", landed.split_fields(F.col("line")).alias("fields"))
+    assert {r.line: r.fields for r in df.collect()} == dict(rows)

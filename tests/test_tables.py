@@ -33,7 +33,7 @@ def test_incremental_merge_rerun_changes_nothing(spark, small_dir):
     first = rows(jobs.incremental_clean_merge(spark, small_dir))
     again = rows(jobs.incremental_clean_merge(spark, small_dir))
     assert first == again
-    root = jobs.state_dir(spark, "incremental_clean_merge", small_dir)
+    root = jobs.state_dir(spark, "incremental_clean_merge", small_dir, "raw_txn", "csv_lines")
     log = spark.read.parquet(f"{root}/_commits").orderBy("version").collect()
     assert len(log) == 2 and "raw_txn" in log[0].sources
 
