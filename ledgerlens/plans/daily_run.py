@@ -146,17 +146,19 @@ class DailyRun:
         card = lambda: scorecard_of_counts(self._distinct_rows(), formula=self.formula).coalesce(1)
         return self._run("quality_report", lambda: write_counted(card(), self.path("quality_report")))
 
-    def clean_transactions(self) -> int:
+    def clean_transactions(self, with_quarantine: bool = True) -> int:
         """Writes the clean table, and beside it the rows that cleaning rejects.
 
-        The audit row's message holds the number of rejected rows per reason, as JSON.
+        The audit row's message then holds the number of rejected rows per reason, as JSON.
         """
 
-        def step() -> tuple[int, str]:
-            if self._counted is None:
+        def step() -> int | tuple[int, str]:
+            if with_quarantine and self._counted is None:
                 with self.shared_rows():
                     return step()
-            kept = write_counted(clean_from_counts(self._counted), self.path("clean_transactions"))
+            kept = write_counted(clean_from_counts(self._distinct_rows()), self.path("clean_transactions"))
+            if not with_quarantine:
+                return kept
             seen = Observation()
             counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECTION_REASONS]
             overwrite_parquet(rejected_from_counts(self._counted).observe(seen, *counts), self.path("quarantine"))
@@ -167,7 +169,7 @@ class DailyRun:
     def written_clean(self) -> DataFrame:
         """The written clean table under the declared schema; cleans first if there is none yet."""
         if read_or_none(lambda: self.spark.read.parquet(self.path("clean_transactions"))) is None:
-            self.clean_transactions()
+            self.clean_transactions(with_quarantine=False)
         return read_declared_parquet(self.spark, self.path("clean_transactions"))
 
     def region_risk(self) -> int:

@@ -66,7 +66,7 @@ def daily_stages(spark: SparkSession, data_dir: str, **options: str) -> pipeline
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, complete, positive-amount transactions in their declared types, as written to the clean table."""
     stages = daily_stages(spark, data_dir)
-    stages.clean_transactions()
+    stages.clean_transactions(with_quarantine=False)
     return stages.written_clean()
 
 
