@@ -428,10 +428,10 @@ def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed into a table holding the current version of each transaction."""
-    path = os.path.join(state_dir(spark, "feed_upsert", data_dir, "txn_feed"), "current")
-    tables.upsert_by_key(spark, path, feed_table(spark, data_dir), "txn_id", feed.current_versions)
-    return tables.read_keyed(spark, path, list(FEED_COLUMNS))
+    """The current version of each transaction, from a table to which the whole feed is added as one batch."""
+    merged = feed_stream.FeedTables(state_dir(spark, "feed_upsert", data_dir, "txn_feed"))
+    feed_stream.add_batch(merged, feed_table(spark, data_dir), 0)
+    return feed_stream.read_current(spark, merged)
 
 
 def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +459,9 @@ def _maintained(spark: SparkSession, data_dir: str) -> feed_stream.FeedTables:
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed cleaned continuously: one row per transaction version from its first arrival."""
-    return feed_stream.read_clean(spark, _maintained(spark, data_dir))
+    maintained = _maintained(spark, data_dir)
+    feed_stream.publish_ingested(spark, maintained)
+    return feed_stream.read_clean(spark, maintained)
 
 
 def stream_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Maintained tables: partition-replacing writes, an append-only table with a commit log, and keyed upserts.
+"""Maintained tables: partition-replacing writes and an append-only table with a commit log.
 
 These are plain Parquet folders written through Spark's writer; no table format
 beyond Parquet is assumed.
@@ -9,9 +9,6 @@ beyond Parquet is assumed.
   A batch becomes visible only when its log row lands, so readers see the old
   or the new table, never half of a batch; the log also names the source files
   each batch merged.
-* ``upsert_by_key`` merges a batch into a table hash-bucketed by key and
-  rewrites only the buckets the batch touches. The merge rule is idempotent, so
-  replaying a batch after a failure gives the same table.
 """
 
 from __future__ import annotations
@@ -26,8 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ledgerlens.session import checkpoint_root
-
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -129,68 +124,3 @@ class CommittedTable:
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
-
-
-BUCKETS_SETTING = "spark.ledgerlens.upsertBuckets"
-
-
-def upsert_buckets(spark: SparkSession, default: int = 16) -> int:
-    """Hash buckets for keyed upsert tables: the session setting, or ``default``.
-
-    Size it so one bucket holds a few GB; a micro-batch rewrites only the buckets it touches.
-    """
-    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _table_buckets(spark: SparkSession, path: str, wanted: int) -> int:
-    """The bucket count stored with the table; a new table records ``wanted``.
-
-    Keys must always hash to the same bucket, so an existing table keeps its count.
-    """
-    layout = f"{path}/_layout"
-    stored = read_or_none(lambda: spark.read.parquet(layout))
-    if stored is not None:
-        return int(stored.first().buckets)
-    spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
-    return wanted
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: str,
-    pick: Callable[[DataFrame], DataFrame],
-    buckets: int | None = None,
-) -> None:
-    """Merge ``batch`` into the table at ``path``: per key, ``pick`` chooses the row to keep.
-
-    ``pick`` must reduce any mix of stored and incoming rows to one row per key
-    and give the same answer when rows are repeated, which makes replays
-    harmless. Only buckets holding incoming keys are read and rewritten; the
-    merged rows are checkpointed first so the write no longer reads the files it
-    replaces.
-    """
-    checkpoint_root(spark)
-    buckets = _table_buckets(spark, path, buckets or upsert_buckets(spark))
-    columns = batch.columns
-    incoming = pick(batch).withColumn("_bucket", bucket_of(key, buckets))
-    stored = read_or_none(lambda: spark.read.parquet(path))
-    if stored is not None:
-        touched = incoming.select("_bucket").distinct()
-        existing = stored.join(touched, "_bucket", "left_semi").select(*columns, "_bucket")
-        merged = pick(existing.unionByName(incoming).drop("_bucket")).withColumn(
-            "_bucket", bucket_of(key, buckets)
-        )
-    else:
-        merged = incoming
-    write_partitions(merged.checkpoint(), path, ["_bucket"])
-
-
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A table written by ``upsert_by_key``, without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
