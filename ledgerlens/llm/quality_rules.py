@@ -21,18 +21,25 @@ from ledgerlens.llm.common import WORD, numbered, place, renamed, stored, text_o
 
 WINDOW = 5
 
-# What each rule measures: it votes bad from the first value on, and good within the range that follows, if any.
-# Most rules know one kind of junk only, so they have no opinion on texts that are free of it.
-# Good texts repeat some lines and phrases too, so repetition counts against a text only when it is half of it.
+# What each rule measures: it votes good within the first range, bad outside the second, and abstains in between.
 RULES = {
-    "symbols_per_word": (0.2, None),
-    "repeated_word_share": (0.5, None),
-    "repeated_line_share": (0.5, None),
-    "shouting": (0.5, None),
-    "letters_per_word": (18.0, (2.5, 12.0)),
+    "symbols_per_word": ((0.0, 0.02), (0.0, 0.2)),
+    "share_of_words_with_letters": ((0.95, 1.0), (0.8, 1.0)),
+    "share_of_words_before_punctuation": ((0.04, 0.4), (0.02, 0.6)),
+    "share_of_short_words": ((0.15, 0.6), (0.1, 0.8)),
+    "share_of_capitals": ((0.0, 0.1), (0.0, 0.3)),
+    "exclamation_marks_per_word": ((0.0, 0.05), (0.0, 0.3)),
+    "repeated_line_share": ((0.0, 0.05), (0.0, 0.3)),
+    "letters_per_word": ((3.0, 10.0), (2.0, 12.0)),
 }
 
 
+# What is believed of any rule at first: how often it votes bad or good on good texts, and on bad ones.
+# It counts as much as a twentieth of all texts. Without it, junk of a kind that one rule alone knows would pass for good.
+BELIEF = {-1: (0.01, 0.3), 1: (0.7, 0.4)}
+BELIEF_SHARE = 0.05
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """Adds the counts that the rules use, from the column ``text``."""
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
@@ -60,6 +67,9 @@ def _measured(rows: DataFrame) -> DataFrame:
         .withColumn("lines", lines)
         .withColumn("n_lines", F.size("lines"))
         .withColumn("n_dup_lines", (F.col("n_lines") - F.size(F.array_distinct("lines"))).cast("long"))
+        .withColumn("n_letter_words", F.size(F.filter("words", lambda word: word.rlike(r"\p{L}"))))
+        .withColumn("n_ended_words", F.size(F.filter("words", lambda word: F.right(word, F.lit(1)).isin(*".,;:!?"))))
+        .withColumn("n_short_words", F.size(F.filter("words", lambda word: F.length(word) <= 3)))
         .withColumn("n_symbols", count("[#*$%&|<>]"))
         .withColumn("n_capitals", count(r"\p{Lu}"))
         .withColumn("n_exclamations", count("!"))
@@ -72,18 +82,18 @@ def _votes() -> dict[str, Column]:
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     values = {
         "symbols_per_word": share("n_symbols", "n_words"),
-        "repeated_word_share": share("n_repeat_words", "n_words"),
+        "share_of_words_with_letters": share("n_letter_words", "n_words"),
+        "share_of_words_before_punctuation": share("n_ended_words", "n_words"),
+        "share_of_short_words": share("n_short_words", "n_words"),
+        "share_of_capitals": share("n_capitals", "word_chars"),
+        "exclamation_marks_per_word": share("n_exclamations", "n_words"),
         "repeated_line_share": share("n_dup_lines", "n_lines"),
-        "shouting": F.greatest(share("n_capitals", "word_chars"), share("n_exclamations", "n_words")),
         "letters_per_word": share("word_chars", "n_words"),
     }
-    votes = {}
-    for name, (bad_from, good_range) in RULES.items():
-        votes[name] = F.when(values[name] >= bad_from, -1)
-        if good_range:
-            votes[name] = votes[name].when(values[name].between(*good_range), 1)
-        votes[name] = votes[name].otherwise(0)
-    return votes
+    return {
+        name: F.when(values[name].between(*good), 1).when(~values[name].between(*not_bad), -1).otherwise(0)
+        for name, (good, not_bad) in RULES.items()
+    }
 
 
 def fit_votes(
@@ -93,23 +103,22 @@ def fit_votes(
 
     ``good_share`` is the expected share of good texts: what holds for a text on which all rules abstain.
     ``patterns`` counts the texts with each combination of votes. Starts from
-    the belief that one bad vote makes a text bad with probability 0.9.
+    the belief that a text is bad, with probability 0.9, if a rule condemns it
+    that does not condemn the most common kind of text.
     """
     n_rules = len(next(iter(patterns), ()))
-    good = {votes: 0.1 if -1 in votes else 0.9 for votes in patterns}
-    prior = math.log(good_share / (1 - good_share))
-    weights = [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)]
+    usual = max(patterns, key=lambda votes: (patterns[votes], -sum(votes), votes), default=())
+    good = {votes: 0.1 if any(vote < 0 <= other for vote, other in zip(votes, usual)) else 0.9 for votes in patterns}
+    belief = BELIEF_SHARE * sum(patterns.values())
+    prior, weights = math.log(good_share / (1 - good_share)), [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)]
     for _ in range(rounds):
         n_good = sum(n * good[votes] for votes, n in patterns.items())
         n_bad = sum(patterns.values()) - n_good
         for rule in range(n_rules):
             for vote in (-1, 1):
                 voted = [(n, good[votes]) for votes, n in patterns.items() if votes[rule] == vote]
-                # Each kind of junk may have one rule only, which no other confirms. So a rule that condemns starts
-                # with credit: as many imagined bad texts as it has condemned, all of them condemned rightly.
-                credit = sum(n for n, _ in voted) if vote < 0 else 0
-                on_good = (sum(n * p for n, p in voted) + 1) / (n_good + 1)
-                on_bad = (sum(n * (1 - p) for n, p in voted) + credit + 1) / (n_bad + credit + 1)
+                on_good = (sum(n * p for n, p in voted) + BELIEF[vote][0] * belief) / (n_good + belief)
+                on_bad = (sum(n * (1 - p) for n, p in voted) + BELIEF[vote][1] * belief) / (n_bad + belief)
                 # A vote may come to count for nothing, but never for its opposite.
                 weights[rule][vote] = vote * max(0.0, vote * math.log(on_good / on_bad))
         for votes in patterns:
@@ -139,7 +148,8 @@ def judge_quality(
     repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent
     rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | repeats)
     votes = _votes()
-    counts = rows.groupBy(*[vote.alias(name) for name, vote in votes.items()]).count().collect()
+    # Texts that fail outright are decided, so the rules are judged by the others.
+    counts = rows.where(~F.col("base_failed")).groupBy(*[vote.alias(name) for name, vote in votes.items()]).count().collect()
     prior, weights = fit_votes({tuple(r)[:-1]: r["count"] for r in counts})
     odds = F.lit(prior)
     for vote, weight in zip(votes.values(), weights):

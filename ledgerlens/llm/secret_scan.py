@@ -62,18 +62,13 @@ def _known_spans(text: Column, number: int, kind: str) -> Column:
 def _pairs(token: Column) -> Column:
     """The number of each pair of neighbouring characters; all but letters and digits are one character."""
     states = F.transform(F.split(token, ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(CHARACTERS), c)))
-    ordered = F.aggregate(
-        states,
-        F.struct(F.lit(-1).alias("last"), F.array().cast("array<int>").alias("pairs")),
-        lambda seen, state: F.struct(state.alias("last"), F.concat(seen.pairs, F.array(seen.last * STATES + state)).alias("pairs")),
-        lambda seen: F.slice(seen.pairs, 2, F.greatest(F.size(seen.pairs) - 1, F.lit(0))),
-    )
-    return ordered
+    n = F.greatest(F.size(states) - 1, F.lit(0))
+    return F.zip_with(F.slice(states, 1, n), F.slice(states, 2, n), lambda first, second: first * STATES + second)
 
 
 def _pair_counts(tokens: DataFrame) -> dict[int, int]:
     """At most one entry for each pair of characters."""
-    pairs = tokens.select(F.explode(_pairs(F.substring("token", 1, 200))).alias("pair"))
+    pairs = tokens.select(F.explode(_pairs(F.col("token"))).alias("pair"))
     return {row.pair: row["count"] for row in pairs.groupBy("pair").count().collect()}
 
 
@@ -99,7 +94,7 @@ def find_secrets(docs: DataFrame, most_texts: int = 2000, least_ratio: float = 0
     order, in code points with the end exclusive. Suspected secrets are tokens
     of 20 or more characters that overlap no known one and whose log-likelihood
     ratio is above ``least_ratio`` for each character. The models learn from
-    all known secrets and from the words of ``most_texts`` texts.
+    all known secrets and from the words of about ``most_texts`` texts.
 
     A missing text has none, and rows are independent. Without any known secret
     nothing is suspected. An empty table gives an empty table.
@@ -111,7 +106,9 @@ def find_secrets(docs: DataFrame, most_texts: int = 2000, least_ratio: float = 0
     found = stored(found, "secret-spans")
 
     random = _pair_counts(found.select(F.explode("known.token").alias("token")))
-    texts = rows.select("text").orderBy(F.xxhash64("text")).limit(most_texts)
+    # By hash and not by order, so that the texts stay where they are.
+    share = F.lit(most_texts / max(found.count(), 1) * 1_000_000)
+    texts = rows.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token"))
     ratios = fit_ratios(random, _pair_counts(words.where(F.length("token").between(4, 19)))) if random else [0.0] * STATES**2
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")

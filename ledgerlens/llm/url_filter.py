@@ -23,7 +23,7 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-FEATURES = ["n_chars", "depth", "digit_share", "entropy", "n_params", "n_labels", "suffix_urls", "suffix_blocked"]
+FEATURES = ["n_chars", "depth", "digit_share", "entropy", "n_params", "n_labels", "length_in_suffix", "digits_in_suffix"]
 
 
 def _fits(rule: str) -> Column:
@@ -70,19 +70,22 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, mos
     )
     rows = stored(rows, "url-features")
 
-    blocked = F.sum(F.when(F.col("decided") == "block", 1.0).when(F.col("decided") == "allow", 0.0))
-    suffixes = rows.groupBy("suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_urls"),
-        ((F.coalesce(blocked, F.lit(0.0)) + 1) / (F.count("decided") + 2)).alias("suffix_blocked"),
-    )
+    # A URL is compared with the means of its suffix. The figures of a suffix itself would tell the few suffixes apart,
+    # and so judge one by the rules that happen to cover it.
+    suffixes = rows.groupBy("suffix").agg(F.avg("n_chars").alias("mean_chars"), F.avg("digit_share").alias("mean_digits"))
     rows = rows.join(stored(suffixes, "url-suffixes"), "suffix")
+    rows = rows.withColumn("length_in_suffix", F.col("n_chars") - F.col("mean_chars"))
+    rows = rows.withColumn("digits_in_suffix", F.col("digit_share") - F.col("mean_digits"))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
     known = rows.where("decided IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(most)
     known = stored(known.select("features", (F.col("decided") == "block").cast("double").alias("label")), "url-sample")
     verdict = F.lit("allow")
-    if known.select("label").distinct().count() == 2:
-        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(known)
+    sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
+    if len(sizes) == 2:
+        # Both verdicts weigh the same, however many URLs each has.
+        known = known.withColumn("weight", F.when(F.col("label") == 1, 0.5 / sizes[1.0]).otherwise(0.5 / sizes[0.0]) * sum(sizes.values()))
+        trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(known)
         rows = trees.setPredictionCol("predicted").transform(rows)
         verdict = F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow")
     return renamed(rows, pages, host=F.col("host"), path=F.col("path"), rule=F.col("rule"), verdict=F.coalesce("decided", verdict))

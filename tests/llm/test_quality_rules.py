@@ -56,3 +56,11 @@ def test_empty_table_and_repeated_rows(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(7, PROSE, None, None, None, None)] * 3 + [(None, None, None, None, None, None)]
     assert [r.kept for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()] == [False] + [True] * 3
+
+
+def test_one_bad_vote_condemns_only_if_its_rule_is_trusted():
+    # The first three rules confirm each other; the last condemns texts that all others approve of.
+    patterns = {(1, 1, 1, 1): 800, (-1, -1, -1, 1): 80, (-1, -1, 1, 1): 40, (-1, 1, -1, 1): 40, (-1, 1, 1, 1): 4, (1, 1, 1, -1): 40}
+    prior, weights = fit_votes(patterns)
+    odds = {votes: prior + sum(weight[vote] for weight, vote in zip(weights, votes)) for votes in patterns}
+    assert odds[-1, 1, 1, 1] < 0 < odds[1, 1, 1, -1]
