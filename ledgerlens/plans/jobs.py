@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import __version__
-from ledgerlens.operators import analytics, cleaning, feed, graph, history, models, payments, quality, reports, runlog, sketches
+from ledgerlens.operators import accounts, analytics, cleaning, drift, feed, graph, history, models, payments, quality, reports, runlog, sketches
 from ledgerlens.plans import daily_run as pipeline
 from ledgerlens.plans.backfill import LandingBackfill
+from ledgerlens.plans.publish import CheckedPublish
 from ledgerlens.session import work_dir
 from ledgerlens.schema import FEED_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources import io, landed, tables
@@ -316,6 +317,21 @@ def forwarded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.forwarded_payments(clean_table(spark, data_dir))
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of each address, with its lowest balance on the way."""
+    return accounts.account_statements(clean_table(spark, data_dir))
+
+
+def money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that may pass on money from one labelled as a high anomaly."""
+    return accounts.money_trail(clean_table(spark, data_dir))
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each column moved from one month to the next."""
+    return drift.column_drift(clean_table(spark, data_dir))
+
+
 # Earlier runs, from the stage-attempt log
 
 
@@ -382,6 +398,11 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scorecard(rows, {"file_name": rows.file_name})
 
 
+def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed files of good quality and hold the others back; one row per file with its decision."""
+    return CheckedPublish(spark, state_dir(spark, "checked_publish", data_dir, "csv_lines")).run(csv_lines_table(spark, data_dir))
+
+
 # Maintained tables
 
 
@@ -496,6 +517,11 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quality_counters(firsts, feed_stream.messages_seen(spark, maintained))
 
 
+def stream_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of more than double what their sender ever paid before, kept up to date from the feed stream."""
+    return feed_stream.publish_alerts(spark, _maintained(spark, data_dir))
+
+
 def _maintained_sql() -> dict[str, str]:
     from ledgerlens.operators.cleaning import CLEAN_ROWS_SQL, _clean_rows_sql
     from ledgerlens.sources.landed import PARSED_LANDED_ROWS_SQL
