@@ -14,6 +14,7 @@ range and source are summed in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import WORD, numbered, place, renamed, stored, text_of
 
-KEY_RANGES = 1024
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
     """Adds ``target`` and ``turn`` (a number) to rows of ``source`` and ``source_size``.
@@ -64,7 +63,6 @@ def plan_mix(
     weights: Sequence[float] = (5, 2, 1),
     most_repeats: int = 3,
     quality: Column | None = None,
-    passes: int = 4,
     seed: int = 7,
 ) -> DataFrame:
     """For each row of ``docs``, the words that the mix takes from it, repeats counted.
@@ -75,7 +73,7 @@ def plan_mix(
     is the weight of a row in the draw, between 0 and 1; by default the share
     of characters that are neither symbols nor capitals. The first document
     that exceeds what is left of a budget ends a pass, and smaller documents
-    after it fill the gap in the next.
+    after it fill the gap in the next, until none fits.
 
     A missing text has size 0, and texts without words are never taken. Rows
     without a source form a source. Repeated rows are drawn one after the
@@ -94,6 +92,8 @@ def plan_mix(
         (-F.log(uniform) / F.greatest(quality, F.lit(1e-3))).alias("key"),
     )
     rows = stored(rows, "mix-sizes")
+    # As many key ranges as rows in a range, so neither a range nor the table of ranges outgrows a task.
+    ranges = math.isqrt(rows.count()) + 1
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     plan = stored(source_targets(sizes, weights, most_repeats).withColumn("whole", whole), "mix-targets")
@@ -101,13 +101,16 @@ def plan_mix(
 
     budget = F.col("target") - F.col("whole") * F.col("source_size")
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("source", "of_source")
-    key_range = F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1))
-    rows = rows.withColumn("cell", F.col("turn").cast("long") * KEY_RANGES + key_range).withColumn("drawn", F.lit(False))
+    key_range = F.least(F.floor((1 - F.exp(-F.col("key"))) * ranges), F.lit(ranges - 1))
+    rows = rows.withColumn("cell", F.col("turn").cast("long") * ranges + key_range).withColumn("drawn", F.lit(False))
     budgets = plan.select("turn", budget.alias("budget"))
-    for _ in range(passes):
+    some_fit = True
+    while some_fit:
         rows = stored(_draw(rows, budgets), "mix-pass")
         spent = F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))
-        budgets = stored(rows.groupBy("turn").agg((F.max(budget) - spent).alias("budget")), "mix-budgets")
+        smallest = F.min(F.when(~F.col("drawn") & (F.col("size") > 0), F.col("size")))
+        left = stored(rows.groupBy("turn").agg((F.max(budget) - spent).alias("budget"), smallest.alias("smallest")), "mix-budgets")
+        budgets, some_fit = left.drop("smallest"), not left.where("smallest <= budget").isEmpty()
     times = F.col("whole") + F.col("drawn").cast("long")
     return rows.select("doc_id", "draw", "size", "source_size", "target", (times * F.col("size")).alias("taken"))
 

@@ -51,6 +51,18 @@ def test_sources_reach_their_targets(spark):
     assert mix == {i: n for i, n in again.items() if n}
 
 
+def test_draws_until_no_document_fits(spark):
+    """Sizes are powers of two, so the gap left by one pass takes many more to fill."""
+    sizes = [2 ** (i % 12) for i in range(240)] + [5000]
+    docs = documents(spark, ["w " * size for size in sizes], ["a"] * 240 + ["b"])
+    rows = plan_mix(docs, weights=(1, 1)).collect()
+    for source in ("a", "b"):
+        own = [r for r in rows if (r.doc_id > 240) == (source == "b")]
+        whole = own[0].target // own[0].source_size
+        left = own[0].target - sum(r.taken for r in own)
+        assert left >= 0 and all(r.size > left for r in own if r.taken == whole * r.size)
+
+
 def test_empty_table_and_no_words(spark):
     assert plan_mix(spark.createDataFrame([], SCHEMA)).collect() == []
     assert [r.taken for r in plan_mix(documents(spark, [None, "", " "])).collect()] == [0, 0, 0]
