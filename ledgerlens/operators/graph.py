@@ -12,10 +12,13 @@ long chains and never gather a node's neighbours into one list.
 
 from __future__ import annotations
 
+from itertools import count
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_in_place, checkpoint_root, shuffle_partitions
 
 
 def _undirected(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +77,20 @@ def connected_components(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labelled.join(sizes, "component").select("address", "component", "size")
 
 
+def _node_key(salt: int, *columns: str) -> Column:
+    return F.xxhash64(F.lit(salt), *columns)
+
+
+def _keyed_nodes(flows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Every address of every group under a short key, and the salt that gives no two of them the same key."""
+    nodes = flows.select(name, F.explode(F.array("sender", "receiver")).alias("address")).distinct()
+    for salt in count():
+        keyed = nodes.select(_node_key(salt, name, "address").alias("node"), name, "address")
+        keyed = checkpoint_in_place(keyed.repartition(shuffle_partitions(flows.sparkSession), "node"))
+        if keyed.groupBy("node").count().where("count > 1").isEmpty():
+            return keyed, salt
+
+
 def address_rank(
     clean: DataFrame,
     damping: float = 0.85,
@@ -86,87 +103,78 @@ def address_rank(
     With ``by`` (an output name and an expression, such as a calendar month),
     one independent graph per group value is ranked, all groups in the same
     rounds. Iterates until every group's summed absolute change falls below
-    ``tolerance`` (the remaining error is then below tolerance * damping /
+    ``tolerance`` (the remaining error is then below 2 * tolerance * damping /
     (1 - damping)).
 
-    Edges stay hash-partitioned by (group, source) and ranks by (group, node)
-    across rounds, so a round shuffles only the summed inflow per node. Each
-    round's ranks are checkpointed, which cuts lineage and keeps that
-    partitioning. The per-group dangling mass and size (one value per group)
-    travel as literals.
+    What an address sends to itself comes back in every later round, ever
+    weaker. The sum of this series is known, so each round passes on what an
+    address has after it, and only to others. This needs far fewer rounds than
+    waiting for the series to fade. What is not passed on is spread evenly over
+    the group, and only the last step scales the values to ranks.
+
+    Rounds know addresses by a short key. Edges stay hash-partitioned by source
+    and values by node across rounds, so a round shuffles only the summed
+    inflow per node. Each round's values are checkpointed, which cuts lineage
+    and keeps that partitioning. The per-group sums travel as literals.
     """
     spark = clean.sparkSession
     checkpoint_root(spark)
     name, expr = by if by else ("_graph", F.lit(0))
-    flows = clean.select(
-        expr.alias(name),
-        F.col("sending_address").alias("src"),
-        F.col("receiving_address").alias("dst"),
-        "amount",
-    )
-    weights = flows.groupBy(name, "src", "dst").agg(F.sum("amount").alias("w"))
-    out_weight = weights.groupBy(name, "src").agg(F.sum("w").alias("_out"))
-    edges = (
-        weights.join(out_weight, [name, "src"])
-        .select(name, "src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .repartition(name, "src")
-        .checkpoint()
-    )
-    senders = out_weight.select(name, F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = (
-        weights.select(name, F.col("src").alias("node"))
-        .unionByName(weights.select(name, F.col("dst").alias("node")))
-        .distinct()
-        .join(senders, [name, "node"], "left")
-        .select(name, "node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    )
+    flows = clean.select(expr.alias(name), F.col("sending_address").alias("sender"), F.col("receiving_address").alias("receiver"), "amount")
+    flows = flows.persist(StorageLevel.MEMORY_AND_DISK)
+    nodes, salt = _keyed_nodes(flows, name)
     sizes = {r[0]: r[1] for r in nodes.groupBy(name).count().collect()}
     out_key = [name] if by else []
     if not sizes:
-        return nodes.select(*out_key, F.col("node").alias("address"), F.lit(0.0).alias("rank"))
+        return nodes.select(*out_key, "address", F.lit(0.0).alias("rank"))
+
+    keys = [_node_key(salt, name, side).alias(end) for side, end in (("sender", "src"), ("receiver", "dst"))]
+    weights = flows.select(*keys, "amount").repartition(shuffle_partitions(spark), "src").groupBy("src", "dst").agg(F.sum("amount").alias("w"))
+    to_self = F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("w"))), F.lit(0.0))
+    senders = weights.groupBy("src").agg(F.sum("w").alias("_out"), (to_self / F.sum("w")).alias("own"))
+    # Per unit of value: what an address has with all that came back to it, and what it passes on to others.
+    held = F.coalesce(F.lit(1.0) / (F.lit(1.0) - F.lit(damping) * F.col("own")), F.lit(1.0))
+    passed = F.coalesce(F.lit(damping) * (F.lit(1.0) - F.col("own")), F.lit(0.0)) * held
+    edges = checkpoint_in_place(
+        weights.join(senders, "src")
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", (F.lit(damping) * held * F.col("w") / F.col("_out")).alias("p"))
+    )
 
     def per_group(values: dict) -> Column:
         pairs = [item for key, value in values.items() for item in (F.lit(key), F.lit(float(value)))]
         return F.element_at(F.create_map(*pairs), F.col(name))
 
-    size = per_group(sizes)
-    ranks = (
-        nodes.select(name, "node", "has_out", (F.lit(1.0) / size).alias("rank"))
-        .repartition(name, "node")
-        .checkpoint()
+    values = checkpoint_in_place(
+        nodes.join(senders.select(F.col("src").alias("node"), "own"), "node", "left")
+        .select(name, "node", held.alias("held"), passed.alias("passed"), per_group({g: 1.0 / n for g, n in sizes.items()}).alias("value"))
     )
-    dangling = {r[0]: r[1] for r in ranks.groupBy(name).agg(
-        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
-    ).collect()}
+    flows.unpersist()
+    moving = {r[0]: r[1] for r in values.groupBy(name).agg(F.sum(F.col("passed") * F.col("value"))).collect()}
     for _ in range(max_rounds):
-        spread = {g: ((1.0 - damping) + damping * dangling.get(g, 0.0)) / sizes[g] for g in sizes}
+        spread = per_group({g: (1.0 - moving[g]) / sizes[g] for g in sizes})
         flow = (
-            edges.join(ranks.select(name, F.col("node").alias("src"), "rank"), [name, "src"])
-            .groupBy(name, F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            edges.join(values.select(F.col("node").alias("src"), "value").hint("shuffle_hash"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("value") * F.col("p")).alias("_in"))
         )
-        nxt = (
-            ranks.join(flow, [name, "node"], "left")
-            .select(
-                name,
-                "node",
-                "has_out",
-                (per_group(spread) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-            .checkpoint()
+        nxt = checkpoint_in_place(
+            values.join(flow, "node", "left")
+            .select(name, "node", "held", "passed", (spread + F.coalesce("_in", F.lit(0.0))).alias("value"), F.col("value").alias("_old"))
         )
         summary = nxt.groupBy(name).agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("_change"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("_dangling"),
+            F.sum(F.col("held") * F.abs(F.col("value") - F.col("_old"))).alias("_change"),
+            F.sum(F.col("passed") * F.col("value")).alias("_moving"),
+            F.sum(F.col("held") * F.col("value")).alias("_total"),
         ).collect()
-        dangling = {r[0]: r[2] for r in summary}
-        ranks = nxt.drop("_old")
-        if max(r[1] for r in summary) < tolerance:
+        moving = {r[0]: r[2] for r in summary}
+        values = nxt.drop("_old")
+        if max(r[1] / r[3] for r in summary) < tolerance:
             break
     else:
         raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
-    return ranks.select(*out_key, F.col("node").alias("address"), "rank")
+    rank = F.col("held") * F.col("value") / per_group({r[0]: r[3] for r in summary})
+    return values.select("node", rank.alias("rank")).join(nodes, "node").select(*out_key, "address", "rank")
 
 
 def address_rank_by_month(clean: DataFrame, **options) -> DataFrame:
