@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import utc_date
 from ledgerlens.operators.running import running_extremes
-from ledgerlens.session import work_dir
+from ledgerlens.session import checkpoint_in_place, shuffle_partitions, work_dir
 
 _DAY = 86_400_000_000
 
@@ -55,10 +55,11 @@ def money_trail(clean: DataFrame, mark: str = "high", days: int = 7) -> DataFram
     Payments without a timestamp or to oneself are left out.
 
     Each round adds the payments that are one step further. What earlier rounds
-    let through is kept as one row per address and time slice, the earliest
+    let through is kept as one row per paying address and time slice, the earliest
     start and the latest end, since nothing else matters for later payments. So
     a round meets the payments only where such a row has changed, and every
-    payment is found once. A round's finds are written to the shared folder.
+    payment is found once. Payments and these rows stay where they are from round
+    to round; only what a round has found is shuffled. A round's finds are written to the shared folder.
     """
     spark, span = clean.sparkSession, days * _DAY
     folder = work_dir(spark, "money_trail", uuid.uuid4().hex)
@@ -66,26 +67,30 @@ def money_trail(clean: DataFrame, mark: str = "high", days: int = 7) -> DataFram
     rows = rows.withColumn("at", F.unix_micros("timestamp"))
     moves = rows.groupBy("sending_address", "receiving_address", "at").agg(F.max(F.col("anomaly") == mark).alias("marked"))
     number = F.floor((F.col("at") - F.pmod("at", F.lit(span))) / F.lit(span))
-    moves = moves.withColumn("slice", number).repartition("sending_address", "slice").checkpoint()
+    moves = checkpoint_in_place(moves.withColumn("slice", number).repartition(shuffle_partitions(spark), "sending_address", "slice"))
 
     def joins(after: str, until: str) -> Column:
         return F.coalesce(F.col("at") > F.col(after), F.lit(False)) | F.coalesce(F.col("at") <= F.col(until), F.lit(False))
 
     unknown = F.lit(None).cast("long")
     found = "sending_address string, receiving_address string, at bigint, slice bigint"
-    opened = _openings(moves.where("marked"), span).withColumns({"old_after": unknown, "old_until": unknown})
+    place = ["sending_address", "slice"]
+    slices = moves.select(*place).distinct().withColumns({"after": unknown, "until": unknown})
+    openings = _openings(moves.where("marked"), span)
     for steps in count(1):
-        extremes = [F.min("after").alias("after"), F.max("until").alias("until"), F.min("old_after").alias("old_after"), F.max("old_until").alias("old_until")]
-        opened = opened.groupBy("sending_address", "slice").agg(*extremes).checkpoint()
+        fresh = openings.groupBy(*place).agg(F.min("after").alias("new_after"), F.max("until").alias("new_until"))
+        opened = checkpoint_in_place(slices.join(fresh, place, "left").select(
+            *place, F.least("after", "new_after").alias("after"), F.greatest("until", "new_until").alias("until"),
+            F.col("after").alias("old_after"), F.col("until").alias("old_until"),
+        ))
         changed = opened.where("coalesce(after < old_after, after IS NOT NULL) OR coalesce(until > old_until, until IS NOT NULL)")
-        reached = moves.join(changed, ["sending_address", "slice"]).where(joins("after", "until") & ~joins("old_after", "old_until"))
+        reached = moves.join(changed, place).where(joins("after", "until") & ~joins("old_after", "old_until"))
         path = f"{folder}/steps={steps}"
         reached.select("sending_address", "receiving_address", "at", "slice").write.parquet(path)
         arrived = spark.read.schema(found).parquet(path)
         if arrived.isEmpty():
             break
-        before = opened.select("sending_address", "slice", "after", "until", F.col("after").alias("old_after"), F.col("until").alias("old_until"))
-        opened = before.unionByName(_openings(arrived, span), allowMissingColumns=True)
+        slices, openings = opened.select(*place, "after", "until"), _openings(arrived, span)
     # A sender's payments of one instant are reached in the same round.
     times = spark.read.schema(f"{found}, steps int").parquet(folder).groupBy("sending_address", "at").agg(F.min("steps").alias("steps"))
     trail = rows.join(times, ["sending_address", "at"], "left").withColumn("steps", F.when(F.col("anomaly") == mark, 0).otherwise(F.col("steps")))
