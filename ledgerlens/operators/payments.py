@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import RAW_COLUMNS
+from ledgerlens.session import checkpoint_root
 
 _HOUR = 3_600_000_000
 _DAY = 24 * _HOUR
@@ -87,27 +88,29 @@ def forwarded_payments(clean: DataFrame, least_percent: int = 90, hours: int = 2
     band = F.floor(F.log(F.greatest(cents, F.lit(1.0))) / F.lit(width))
     rows = clean.where(F.col("timestamp").isNotNull() & (F.col("sending_address") != F.col("receiving_address")))
     rows = rows.select("sending_address", "receiving_address", "timestamp", "amount", at.alias("at"), cents.alias("cents"), _slice(at, hours * _HOUR).alias("slice"), band.alias("band"))
-    paid_in = ["address", "from_address", "received_at", "amount_in"]
-    received = rows.select(
-        F.col("receiving_address").alias("address"), F.col("sending_address").alias("from_address"), F.col("timestamp").alias("received_at"),
-        F.col("amount").alias("amount_in"), F.col("at").alias("in_at"), F.col("cents").alias("in_cents"), "slice", "band",
-    )
-    received = received.groupBy(*received.columns).agg(F.count(F.lit(1)).alias("copies"))
-    received = received.withColumn("slice", F.explode(F.array("slice", F.col("slice") + 1)))
-    received = received.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    # Both payments in and payments out come from these rows, which are cleaned only once.
+    checkpoint_root(clean.sparkSession)
+    rows = rows.checkpoint()
+    # What a search depends on, so equal ones are made once, and the rest of a payment stays out of it.
+    searched = rows.select(F.col("receiving_address").alias("address"), F.col("at").alias("in_at"), F.col("cents").alias("in_cents"), "slice", "band")
+    searched = searched.withColumn("slice", F.explode(F.array("slice", F.col("slice") + 1)))
+    searched = searched.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
     # Of equal payments of one instant only the first in order can be chosen.
-    sent = rows.groupBy(F.col("sending_address").alias("address"), "slice", "band", "at", "cents").agg(
+    sent = rows.withColumnRenamed("sending_address", "address").groupBy("address", "slice", "band", "at", "cents").agg(
         F.min(F.struct((-F.col("amount")).alias("minus"), F.col("receiving_address").alias("to_address"))).alias("onward")
     )
     later = (F.col("at") > F.col("in_at")) & (F.col("at") <= F.col("in_at") + hours * _HOUR)
     fits = (F.col("cents") <= F.col("in_cents")) & (F.col("cents") * 100 >= F.col("in_cents") * least_percent)
-    met = received.join(sent, ["address", "slice", "band"]).where(later & fits)
-    chosen = met.groupBy(*paid_in, "copies").agg(F.min(F.struct("at", "onward")).alias("next"))
-    found = chosen.select(
-        *paid_in, F.timestamp_micros("next.at").alias("sent_at"), F.col("next.onward.to_address").alias("to_address"),
-        (-F.col("next.onward.minus")).alias("amount_out"), F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
+    met = searched.join(sent, ["address", "slice", "band"]).where(later & fits)
+    chosen = met.groupBy("address", "in_at", "in_cents").agg(F.min(F.struct("at", "onward")).alias("next"))
+    received = rows.select(
+        F.col("receiving_address").alias("address"), F.col("sending_address").alias("from_address"), F.col("timestamp").alias("received_at"),
+        F.col("amount").alias("amount_in"), F.col("at").alias("in_at"), F.col("cents").alias("in_cents"),
+    )
+    return received.join(chosen, ["address", "in_at", "in_cents"]).select(
+        "address", "from_address", "received_at", "amount_in", F.timestamp_micros("next.at").alias("sent_at"),
+        F.col("next.onward.to_address").alias("to_address"), (-F.col("next.onward.minus")).alias("amount_out"),
     )
-    return found.drop("_copy")
 
 
 def _clean_cte() -> str:
