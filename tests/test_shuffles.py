@@ -6,9 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import count_copies, deduplicate
 from ledgerlens.operators.graph import address_rank
 from ledgerlens.operators.payments import forwarded_payments
 from ledgerlens.functions.parsing import utc_date
+from ledgerlens.schema import RAW_COLUMNS
 from ledgerlens.session import checkpoint_in_place
 from ledgerlens.sources.tables import CommittedTable
 
@@ -31,6 +33,14 @@ def test_money_that_stays_with_an_address_takes_no_extra_rounds(spark):
     assert abs(ranks["keeps"] - (0.15 / 41 + 0.85 * ranks["a1"] / 6) / 0.15) < 1e-8
 
 
+def test_rows_are_shuffled_before_copies_are_sought(spark, capsys):
+    rows = spark.createDataFrame([("same",) * 13] * 3 + [(None,) * 13] * 2, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    for found in (deduplicate(rows), count_copies(rows)):
+        plan = plan_of(found, capsys)
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+        assert found.count() == 2
+
+
 def test_a_checkpoint_in_place_is_not_shuffled_again(spark, capsys):
     rows = spark.range(1000).select((F.col("id") % 50).alias("key"), "id")
     kept = checkpoint_in_place(rows.repartition(8, "key"))
