@@ -18,7 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_in_place, checkpoint_root, shuffle_partitions
+from ledgerlens.session import checkpoint_in_place, checkpoint_root
+
+# Payments in one part of a graph that is ranked, at most, as soon as every core has a part.
+_PART_ROWS = 2_000_000
 
 
 def _undirected(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,12 +84,12 @@ def _node_key(salt: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(salt), *columns)
 
 
-def _keyed_nodes(flows: DataFrame, name: str) -> tuple[DataFrame, int]:
+def _keyed_nodes(flows: DataFrame, name: str, parts: int) -> tuple[DataFrame, int]:
     """Every address of every group under a short key, and the salt that gives no two of them the same key."""
     nodes = flows.select(name, F.explode(F.array("sender", "receiver")).alias("address")).distinct()
     for salt in count():
         keyed = nodes.select(_node_key(salt, name, "address").alias("node"), name, "address")
-        keyed = checkpoint_in_place(keyed.repartition(shuffle_partitions(flows.sparkSession), "node"))
+        keyed = checkpoint_in_place(keyed.repartition(parts, "node"), parts)
         if keyed.groupBy("node").count().where("count > 1").isEmpty():
             return keyed, salt
 
@@ -114,31 +117,40 @@ def address_rank(
 
     Rounds know addresses by a short key. Edges stay hash-partitioned by source
     and values by node across rounds, so a round shuffles only the summed
-    inflow per node. Each round's values are checkpointed, which cuts lineage
-    and keeps that partitioning. The per-group sums travel as literals.
+    inflow per node and part. Few large parts keep that small, so their number
+    follows the number of payments. Each round's values are checkpointed, which
+    cuts lineage and keeps that partitioning. The per-group sums travel as literals.
+
+    Clusters that hardly pay each other settle slowly. Each round therefore
+    starts from the mix of the last two results that would have changed least
+    (Anderson acceleration). A group whose change grows goes on with plain
+    rounds, and so do all groups in the second half of ``max_rounds``; plain
+    rounds always converge.
     """
     spark = clean.sparkSession
     checkpoint_root(spark)
     name, expr = by if by else ("_graph", F.lit(0))
     flows = clean.select(expr.alias(name), F.col("sending_address").alias("sender"), F.col("receiving_address").alias("receiver"), "amount")
     flows = flows.persist(StorageLevel.MEMORY_AND_DISK)
-    nodes, salt = _keyed_nodes(flows, name)
+    parts = max(spark.sparkContext.defaultParallelism, flows.count() // _PART_ROWS + 1)
+    nodes, salt = _keyed_nodes(flows, name, parts)
     sizes = {r[0]: r[1] for r in nodes.groupBy(name).count().collect()}
     out_key = [name] if by else []
     if not sizes:
         return nodes.select(*out_key, "address", F.lit(0.0).alias("rank"))
 
     keys = [_node_key(salt, name, side).alias(end) for side, end in (("sender", "src"), ("receiver", "dst"))]
-    weights = flows.select(*keys, "amount").repartition(shuffle_partitions(spark), "src").groupBy("src", "dst").agg(F.sum("amount").alias("w"))
+    weights = flows.select(*keys, "amount").repartition(parts, "src").groupBy("src", "dst").agg(F.sum("amount").alias("w"))
     to_self = F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("w"))), F.lit(0.0))
-    senders = weights.groupBy("src").agg(F.sum("w").alias("_out"), (to_self / F.sum("w")).alias("own"))
+    senders = checkpoint_in_place(weights.groupBy("src").agg(F.sum("w").alias("_out"), (to_self / F.sum("w")).alias("own")), parts)
     # Per unit of value: what an address has with all that came back to it, and what it passes on to others.
     held = F.coalesce(F.lit(1.0) / (F.lit(1.0) - F.lit(damping) * F.col("own")), F.lit(1.0))
     passed = F.coalesce(F.lit(damping) * (F.lit(1.0) - F.col("own")), F.lit(0.0)) * held
     edges = checkpoint_in_place(
         weights.join(senders, "src")
         .where(F.col("src") != F.col("dst"))
-        .select("src", "dst", (F.lit(damping) * held * F.col("w") / F.col("_out")).alias("p"))
+        .select("src", "dst", (F.lit(damping) * held * F.col("w") / F.col("_out")).alias("p")),
+        parts,
     )
 
     def per_group(values: dict) -> Column:
@@ -147,34 +159,54 @@ def address_rank(
 
     values = checkpoint_in_place(
         nodes.join(senders.select(F.col("src").alias("node"), "own"), "node", "left")
-        .select(name, "node", held.alias("held"), passed.alias("passed"), per_group({g: 1.0 / n for g, n in sizes.items()}).alias("value"))
+        .select(name, "node", held.alias("held"), passed.alias("passed"), per_group({g: 1.0 / n for g, n in sizes.items()}).alias("value")),
+        parts,
     )
     flows.unpersist()
     moving = {r[0]: r[1] for r in values.groupBy(name).agg(F.sum(F.col("passed") * F.col("value"))).collect()}
-    for _ in range(max_rounds):
+    values = values.withColumns({"result": F.col("value"), "change": F.lit(None).cast("double")})
+    changes, mixing = dict.fromkeys(sizes, float("inf")), set(sizes)
+    for done in range(max_rounds):
         spread = per_group({g: (1.0 - moving[g]) / sizes[g] for g in sizes})
         flow = (
             edges.join(values.select(F.col("node").alias("src"), "value").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("value") * F.col("p")).alias("_in"))
         )
+        result = spread + F.coalesce("_in", F.lit(0.0))
         nxt = checkpoint_in_place(
-            values.join(flow, "node", "left")
-            .select(name, "node", "held", "passed", (spread + F.coalesce("_in", F.lit(0.0))).alias("value"), F.col("value").alias("_old"))
+            values.join(flow, "node", "left").select(
+                name, "node", "held", "passed", result.alias("result"), (result - F.col("value")).alias("change"),
+                F.col("result").alias("_result"), F.col("change").alias("_change"),
+            ),
+            parts,
         )
+        turn = F.col("change") - F.col("_change")
         summary = nxt.groupBy(name).agg(
-            F.sum(F.col("held") * F.abs(F.col("value") - F.col("_old"))).alias("_change"),
-            F.sum(F.col("passed") * F.col("value")).alias("_moving"),
-            F.sum(F.col("held") * F.col("value")).alias("_total"),
+            F.sum(F.col("held") * F.abs("change")).alias("change"),
+            F.sum(F.col("held") * F.col("result")).alias("total"),
+            F.sum(F.col("passed") * F.col("result")).alias("moving"),
+            F.sum(F.col("passed") * F.col("_result")).alias("moved"),
+            F.sum(F.col("change") * turn).alias("along"),
+            F.sum(turn * turn).alias("turned"),
         ).collect()
-        moving = {r[0]: r[2] for r in summary}
-        values = nxt.drop("_old")
-        if max(r[1] / r[3] for r in summary) < tolerance:
+        back = dict.fromkeys(sizes, 0.0)
+        for r in summary:
+            change = r.change / r.total
+            if change > changes[r[0]] or done >= max_rounds // 2:
+                mixing.discard(r[0])
+            if r[0] in mixing and r.turned and change >= tolerance:
+                back[r[0]] = r.along / r.turned
+            changes[r[0]] = change
+            moving[r[0]] = r.moving - back[r[0]] * (r.moving - r.moved)
+        if max(changes.values()) < tolerance:
             break
+        mixed = F.col("result") - per_group(back) * (F.col("result") - F.col("_result"))
+        values = nxt.select(name, "node", "held", "passed", mixed.alias("value"), "result", "change")
     else:
         raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
-    rank = F.col("held") * F.col("value") / per_group({r[0]: r[3] for r in summary})
-    return values.select("node", rank.alias("rank")).join(nodes, "node").select(*out_key, "address", "rank")
+    rank = F.col("held") * F.col("result") / per_group({r[0]: r.total for r in summary})
+    return nxt.select("node", rank.alias("rank")).join(nodes, "node").select(*out_key, "address", "rank")
 
 
 def address_rank_by_month(clean: DataFrame, **options) -> DataFrame:

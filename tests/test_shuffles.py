@@ -33,6 +33,17 @@ def test_money_that_stays_with_an_address_takes_no_extra_rounds(spark):
     assert abs(ranks["keeps"] - (0.15 / 41 + 0.85 * ranks["a1"] / 6) / 0.15) < 1e-8
 
 
+def test_clusters_that_hardly_pay_each_other_take_few_rounds(spark):
+    rng = random.Random(2)
+    pairs = [(f"{c}{i}", f"{c}{k}") for c in "xy" for i in range(40) for k in rng.sample(range(40), 8) if k != i] + [("x0", "y0")]
+    clean = spark.createDataFrame([(a, b, 1.0) for a, b in pairs], "sending_address string, receiving_address string, amount double")
+    ranks = {r.address: r.rank for r in address_rank(clean, max_rounds=70).collect()}
+    assert len(ranks) == 80 and abs(sum(ranks.values()) - 1) < 1e-9
+    outs = {a: sum(1 for b, _ in pairs if b == a) for a in ranks}
+    for address in ranks:
+        assert abs(ranks[address] - 0.15 / 80 - sum(0.85 * ranks[a] / outs[a] for a, b in pairs if b == address)) < 1e-8
+
+
 def test_rows_are_shuffled_before_copies_are_sought(spark, capsys):
     rows = spark.createDataFrame([("same",) * 13] * 3 + [(None,) * 13] * 2, ", ".join(f"{c} string" for c in RAW_COLUMNS))
     for found in (deduplicate(rows), count_copies(rows)):
